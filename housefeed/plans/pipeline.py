@@ -81,6 +81,7 @@ class Pipeline:
         return session_settings(self.spark, {
             "spark.sql.shuffle.partitions": str(self.state_partitions),
             "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         })
 
     # ---- schemas and reads -----------------------------------------------------------------
@@ -115,7 +116,12 @@ class Pipeline:
     # ---- layers ------------------------------------------------------------------------------
     def run_bronze(self) -> None:
         lay = self.layout
-        queries = [
+        with self._stream_settings():
+            queries = self._start_bronze(lay)
+        await_all(queries)
+
+    def _start_bronze(self, lay: Layout) -> list[StreamingQuery]:
+        return [
             ingest_headed_feed(self.spark, lay.feed("approvals"), lay.table("bronze_approvals"),
                                lay.checkpoint("bronze_approvals"), self.files_per_batch),
             ingest_headed_feed(self.spark, lay.feed("price_index"), lay.table("bronze_price_index"),
@@ -124,7 +130,6 @@ class Pipeline:
                                    lay.checkpoint("bronze_transactions"), SALES_BRONZE_FIELDS,
                                    self.files_per_batch),
         ]
-        await_all(queries)
 
     def _bronze_stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.layout.table(name), self.schema(name), self.files_per_batch)

@@ -98,6 +98,15 @@ class HeadedBatchWriter:
 
     def __init__(self, table_dir: str):
         self.table_dir = table_dir
+        # Columns as of the end of the last batch this writer wrote, so consecutive
+        # batches do not re-read the registry; a restart or replay reloads it.
+        self._columns: list[SavedColumn] | None = None
+        self._next_batch: int | None = None
+
+    def _columns_before(self, spark: SparkSession, batch_id: int) -> list[SavedColumn]:
+        if self._columns is not None and self._next_batch == batch_id:
+            return list(self._columns)
+        return load_columns(spark, self.table_dir, before_batch=batch_id)
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
@@ -106,8 +115,9 @@ class HeadedBatchWriter:
         heads = sorted((h for h in heads if h["header"] is not None),
                        key=lambda h: (h["modificationTime"], h["path"]))
         if not heads:
+            self._columns, self._next_batch = self._columns_before(spark, batch_id), batch_id + 1
             return
-        columns = load_columns(spark, self.table_dir, before_batch=batch_id)
+        columns = self._columns_before(spark, batch_id)
         known = {c.name for c in columns}
         names_of: dict[str, list[str]] = {}
         for head in heads:
@@ -135,6 +145,7 @@ class HeadedBatchWriter:
         for frame in frames[1:]:
             out = out.unionByName(frame)
         write_batch(out, self.table_dir, batch_id)
+        self._columns, self._next_batch = columns, batch_id + 1
 
 
 def ingest_headed_feed(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
