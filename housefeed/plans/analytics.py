@@ -18,6 +18,7 @@ from housefeed.functions.parsing import date_key, flag_to_boolean, parse_date_da
 from housefeed.operators.dedup import keep_latest
 from housefeed.operators.keys import dense_keys
 from housefeed.operators.quality import passes
+from housefeed.operators.sequence import with_previous
 from housefeed.plans.gold import LOCATION_ATTRS, all_present
 
 PROPERTY_KEY = ["Postcode", "PAON", "SAON"]
@@ -33,22 +34,21 @@ def repeat_sales_pairs(silver_transactions: DataFrame) -> DataFrame:
 
     A property is (Postcode, PAON, SAON), SAON NULL equal to NULL.  Sales
     are ordered by date, then transaction id; consecutive sales form a pair,
-    so a property with n sales gives n-1 pairs, never all pairs.
+    so a property with n sales gives n-1 pairs, never all pairs.  The
+    predecessor comes from range partitions of the sorted sales, so one
+    property with a large share of all sales is split across tasks.
     """
     sales = silver_transactions.where(
         F.col("Postcode").isNotNull() & (F.col("Postcode") != "") & F.col("PAON").isNotNull()
         & F.col("DateOfTransaction").isNotNull() & F.col("Price").isNotNull()
     ).select(*PROPERTY_KEY, "TransactionId", "DateOfTransaction", "Price")
-    by_property = Window.partitionBy(*PROPERTY_KEY).orderBy("DateOfTransaction", "TransactionId")
-    return sales.select(
+    stepped = with_previous(sales, PROPERTY_KEY, ["DateOfTransaction", "TransactionId"],
+                            ["TransactionId", "DateOfTransaction", "Price"], prefix="_prev_")
+    return stepped.where(F.col("_prev_TransactionId").isNotNull()).select(
         *PROPERTY_KEY,
-        F.lag("TransactionId").over(by_property).alias("first_id"),
-        F.col("TransactionId").alias("second_id"),
-        F.lag("DateOfTransaction").over(by_property).alias("first_date"),
-        F.col("DateOfTransaction").alias("second_date"),
-        F.lag("Price").over(by_property).alias("first_price"),
-        F.col("Price").alias("second_price"),
-    ).where(F.col("first_id").isNotNull())
+        F.col("_prev_TransactionId").alias("first_id"), F.col("TransactionId").alias("second_id"),
+        F.col("_prev_DateOfTransaction").alias("first_date"), F.col("DateOfTransaction").alias("second_date"),
+        F.col("_prev_Price").alias("first_price"), F.col("Price").alias("second_price"))
 
 
 def repeat_sales_index(silver_transactions: DataFrame, base_month: str | None = None) -> DataFrame:

@@ -63,3 +63,23 @@ def test_rules_count_null_as_failure_and_keep_rows(spark):
     assert counts == {"valid_price": (2, 2), "valid_pc": (3, 1)}
     flagged = [r.f for r in df.select(failed_rules(rules).alias("f")).collect()]
     assert flagged == [[], ["valid_pc", "valid_price"], ["valid_price"], []]
+
+
+def test_previous_row_matches_brute_force_with_a_hot_key(spark):
+    from housefeed.operators.sequence import with_previous
+
+    # A made-up hot key holding most rows, NULL keys, and ties broken by id.
+    rows = [("hot", None, d % 50, f"id{d:04d}") for d in range(400)]
+    rows += [("a", "x", 3, "i1"), ("a", "x", 1, "i2"), ("a", None, 2, "i3"), (None, None, 1, "n1"),
+             (None, None, 1, "n0"), ("b", "y", 7, "j")]
+    df = spark.createDataFrame(rows, "k1 string, k2 string, t int, id string")
+    got = {r.id: r.previous_id for r in with_previous(df, ["k1", "k2"], ["t", "id"], ["id"], partitions=6).collect()}
+    expected = {}
+    groups = {}
+    for k1, k2, t, ident in rows:
+        groups.setdefault((k1, k2), []).append((t, ident))
+    for members in groups.values():
+        members.sort()
+        for i, (_, ident) in enumerate(members):
+            expected[ident] = members[i - 1][1] if i else None
+    assert got == expected
