@@ -51,7 +51,7 @@ def repeat_sales_pairs(silver_transactions: DataFrame) -> DataFrame:
         F.col("_prev_Price").alias("first_price"), F.col("Price").alias("second_price"))
 
 
-def repeat_sales_index(silver_transactions: DataFrame, base_month: str | None = None) -> DataFrame:
+def repeat_sales_index(silver_transactions: DataFrame) -> DataFrame:
     """Monthly repeat-sales price index per county (Bailey-Muth-Nourse).
 
     For each consecutive sale pair of a property with positive prices, the

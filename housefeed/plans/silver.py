@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from housefeed.feeds import (APPROVALS_RENAMED, APPROVALS_SERIES, INGEST_FILE, INGEST_TIMESTAMP,
+from housefeed.feeds import (APPROVALS_RENAMED, APPROVALS_SERIES, INGEST_FILE,
                              PRICE_INDEX_FILLED, PRICE_INDEX_MEASURES, SALE_FIELDS, SALE_TRIMMED,
                              SILVER_SOURCE_FILE, SILVER_TIMESTAMP)
 from housefeed.functions.names import rename_required
@@ -118,11 +118,3 @@ def transactions(bronze: DataFrame, file_order: DataFrame | None = None) -> Data
     deduped = keep_first(ordered, ["TransactionId"], order).select(*cleaned.columns)
     return with_silver_lineage(deduped)
 
-
-def sale_fields_renamed(bronze: DataFrame) -> DataFrame:
-    """Bronze sales with positional names and lineage file only (values unchanged)."""
-    return transactions_named(bronze)
-
-
-__all__ = ["approvals", "price_index", "transactions", "transactions_named", "transactions_cleaned",
-           "price_index_schema", "APPROVALS_SCHEMA", "TRANSACTIONS_SCHEMA", "INGEST_TIMESTAMP"]
