@@ -25,7 +25,9 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_PIECE = 12
 LONGEST_WORD = 32  # a longer run of letters is scored in parts of this length
 REMEMBERED = 1 << 18
+WORDS_AT_ONCE = 1 << 13
 UNKNOWN = "und"
+MULTIPLIER, SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd numbers that mix bits well
 
 
 def text_words(text: str) -> list[str]:
@@ -36,14 +38,43 @@ def text_words(text: str) -> list[str]:
 
 
 class Pieces:
-    """The vocabulary's pieces of up to LONGEST_PIECE bytes, and where they fit into words."""
+    """The vocabulary's pieces of up to LONGEST_PIECE bytes, and where they fit into words.
+
+    A piece is looked up by a hash that grows byte by byte, in a table with open addressing, for
+    all words of a length at once.
+    """
 
     def __init__(self, vocabulary: dict[bytes, int]):
-        self.ids = {piece: i for i, piece in enumerate(sorted(p for p in vocabulary if len(p) <= LONGEST_PIECE))}
+        pieces = sorted(p for p in vocabulary if len(p) <= LONGEST_PIECE)
+        self.count = len(pieces)
+        self.bits = (4 * self.count).bit_length()
+        self.keys = np.zeros(1 << self.bits, np.uint64)
+        self.ids = np.full(1 << self.bits, self.count, np.int32)
+        for i, piece in enumerate(pieces):
+            key = 0
+            for byte in piece:
+                key = (key * MULTIPLIER + byte + 1) % 2**64
+            slot = key * SPREAD % 2**64 >> (64 - self.bits)
+            while self.keys[slot]:
+                slot = (slot + 1) % len(self.keys)
+            self.keys[slot], self.ids[slot] = key, i
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The pieces with these hashes, and one past the last piece where there is none."""
+        slot = (keys * np.uint64(SPREAD) >> np.uint64(64 - self.bits)).astype(np.int64)
+        found = np.where(self.keys[slot] == keys, self.ids[slot], np.int32(self.count))
+        open_ = np.nonzero((self.keys[slot] != keys) & (self.keys[slot] != 0))
+        while len(open_[0]):
+            slot[open_] = (slot[open_] + 1) % len(self.keys)
+            there = self.keys[slot[open_]]
+            found[open_] = np.where(there == keys[open_], self.ids[slot[open_]], np.int32(self.count))
+            more = (there != keys[open_]) & (there != 0)
+            open_ = tuple(axis[more] for axis in open_)
+        return found
 
     def lattices(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Words of equal length in bytes at a time: their places in ``words``, and for each of them,
-        each end and each piece length, the piece there (or one past the last piece).
+        each end and each piece length, the piece there.
 
         A word is taken with the space before it, as the vocabulary does.
         """
@@ -51,12 +82,17 @@ class Pieces:
         for i, word in enumerate(words):
             raw = b" " + word.encode()
             by_size[len(raw)].append((i, raw))
-        none, find = len(self.ids), self.ids.get
         for size, group in by_size.items():
             longest = min(size, LONGEST_PIECE)
-            fits = [(end, k) for end in range(1, size + 1) for k in range(1, longest + 1)]
-            ids = [find(raw[end - k:end], none) if k <= end else none for _, raw in group for end, k in fits]
-            yield np.array([i for i, _ in group]), np.array(ids, np.int32).reshape(len(group), size, longest)
+            for at in range(0, len(group), WORDS_AT_ONCE):
+                part = group[at:at + WORDS_AT_ONCE]
+                raw = np.frombuffer(b"".join(r for _, r in part), np.uint8).reshape(len(part), size).astype(np.uint64)
+                lattice = np.full((len(part), size, longest), self.count, np.int32)
+                keys = np.zeros_like(raw)
+                for k in range(longest):
+                    keys = keys[:, :size - k] * np.uint64(MULTIPLIER) + raw[:, k:] + np.uint64(1)
+                    lattice[:, k:, k] = self.find(keys)
+                yield np.array([i for i, _ in part]), lattice
 
 
 def forward(lattice: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -106,12 +142,12 @@ def learn(labelled: DataFrame, vocabulary: dict[bytes, int], per_language: int =
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return [], np.zeros((len(pieces.ids) + 1, 0))
+        return [], np.zeros((pieces.count + 1, 0))
     share = F.create_map(*[F.lit(v) for lang in languages for v in (lang, min(1.0, per_language / sizes[lang]))])
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * F.lit(1 << 20))
     words = map_texts(sample, ["lang"], "words array<string>", lambda: lambda texts: [(text_words(t),) for t in texts])
     counted = checkpointed(words.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count())
-    chance = _normal(np.zeros((len(pieces.ids), len(languages))), 1.0)
+    chance = _normal(np.zeros((pieces.count, len(languages))), 1.0)
     for _ in range(rounds):
         def expect(parts: Iterator[pd.DataFrame], chance: np.ndarray = chance) -> Iterator[pd.DataFrame]:
             for part in parts:
@@ -125,7 +161,7 @@ def learn(labelled: DataFrame, vocabulary: dict[bytes, int], per_language: int =
 
         expected = counted.mapInPandas(expect, "lang string, piece long, expected double").groupBy(
             "lang", "piece").agg(F.sum("expected").alias("expected")).toPandas()
-        counts = np.zeros((len(pieces.ids), len(languages)))
+        counts = np.zeros((pieces.count, len(languages)))
         counts[expected["piece"], expected["lang"].map(languages.index)] = expected["expected"]
         chance = _normal(counts, smoothing)
     return languages, chance
@@ -144,9 +180,10 @@ def identify(documents: DataFrame, languages: list[str], chance: np.ndarray, voc
             nonlocal rows, table
             found = [text_words(text) for text in texts]
             met = set().union(*found)
-            if len(rows) > REMEMBERED:  # what the latest texts used stays
-                table[:len(rows)] = 0
-                rows = {}
+            if len(rows) > REMEMBERED:  # what these texts use stays
+                stay = list(met & rows.keys())
+                table[:len(stay)] = table[[rows[word] for word in stay]]
+                rows = dict(zip(stay, range(len(stay)), strict=True))
             fresh = list(met - rows.keys())
             first = len(rows)
             if first + len(fresh) > len(table):

@@ -86,3 +86,26 @@ def checkpointed(frame: DataFrame) -> DataFrame:
         folder = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return frame.checkpoint()
+
+
+def map_text_parts(documents: DataFrame, keep: Sequence[str], schema: str,
+                   function: Callable[[pa.RecordBatch], tuple[np.ndarray, list]], text: str = "text") -> DataFrame:
+    """Any number of rows for each document: the ``keep`` columns, then ``schema``.
+
+    ``function`` maps a slice of rows to the places in it that the output rows come from, and to the
+    arrays of ``schema``.
+    """
+    made: StructType = _parse_datatype_string(schema)
+    out = StructType([*documents.select(*keep).schema.fields, *made.fields])
+    arrow = to_arrow_schema(made)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text):
+                rows, arrays = function(part)
+                kept = [part.column(k).take(pa.array(rows)) for k in keep]
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, *(pa.array(a, f.type) for a, f in zip(arrays, arrow, strict=True))],
+                    names=[*keep, *arrow.names])
+
+    return documents.mapInArrow(run, out)
