@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -71,20 +71,25 @@ def keep_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
 
 
-def read_documents(spark, tables_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and stored in the checkpoint folder, which all executors share.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
 
-    The folder is the session's ``spark.checkpoint.dir``; a temporary one is made only where that is
-    unset, as on a single machine.
+    It is the one ``spark.checkpoint.dir`` names; a temporary one is made only where that is unset, as
+    on a single machine.
     """
-    context = frame.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and stored in the checkpoint folder."""
+    checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
