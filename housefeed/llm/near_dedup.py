@@ -8,19 +8,19 @@ with the probability of the sets' weighted Jaccard similarity.  A text takes a f
 however many coordinates times elements it has.
 
 Texts with the same signature are one node.  Nodes that agree in a band of coordinates meet in a
-bucket, where each is compared with the bucket's leader; those unlike the leader choose a new leader
-among themselves, until every node has met one that it is like or has led.  So a bucket of n texts
-makes about n comparisons, never all pairs, and a pair meets again in its other buckets, with other
-leaders.
+bucket, where each is compared with the least and the greatest node there, so a bucket of n texts makes
+about 2n comparisons, never all pairs.  Two alike nodes share five bands or more on average, each with
+its own company, and a chain of links is enough to join them.  A very full bucket is worked on in parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from housefeed.llm.components import connected_components
@@ -30,6 +30,7 @@ from housefeed.llm.texts import checkpointed, keep_documents, map_texts, read_do
 SHINGLE = 5
 COORDINATES = 256
 BANDS = 32
+PARTS = 16
 SIMILARITY = 0.8
 FIRST_LEVEL = 2.0 ** -20
 LEVELS = 40
@@ -142,24 +143,20 @@ def _links(nodes: DataFrame, least: float) -> DataFrame:
     width = 2 * COORDINATES // BANDS
     buckets = nodes.select("node", F.explode(F.expr(
         f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(b, substring(signature, 1 + {width} * b, {width})))"))
-        .alias("bucket"))
-    shared = buckets.groupBy("bucket").count().where("count > 1").select(F.col("bucket").alias("shared"))
-    waiting = checkpointed(buckets.join(shared, F.col("bucket") == F.col("shared"), "left_semi"))
-    links = None
-    while True:
-        # Each bucket orders its nodes in its own way, so that a pair meets different leaders.
-        leaders = waiting.groupBy(F.col("bucket").alias("led")).agg(
-            F.min(F.struct(F.xxhash64("bucket", "node").alias("order"), "node")).alias("first"), F.count("*").alias("size"))
-        led = waiting.join(leaders.where("size > 1").select("led", F.col("first.node").alias("leader")),
-                           F.col("bucket") == F.col("led")).where("node != leader").select("bucket", "node", "leader")
-        judged = checkpointed(_alike(led.select("node", "leader").distinct(), nodes, least))
-        found = judged.where("alike").select("node", "leader")
-        links = found if links is None else links.unionByName(found)
-        unlike = judged.where("NOT alike").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        if unlike.isEmpty():
-            return links
-        waiting = checkpointed(led.join(unlike, (F.col("node") == F.col("a")) & (F.col("leader") == F.col("b")),
-                                        "left_semi").select("bucket", "node"))
+        .alias("bucket")).withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)))
+    # Every node meets the first and the last of its part of the bucket, and the parts' firsts meet each other's first.
+    part = Window.partitionBy("bucket", "part")
+    whole = Window.partitionBy("bucket")
+    heads = buckets.groupBy("bucket", "part").agg(F.min("node").alias("node"))
+    crowded = buckets.withColumns({"first": F.min("node").over(part), "last": F.max("node").over(part)}).where("first < last")
+    pairs = [crowded.where("node > first").select("node", F.col("first").alias("leader")),
+             crowded.where("node < last").select("node", F.col("last").alias("leader"))]
+    for end in (F.min, F.max):
+        met = heads.withColumn("leader", end("node").over(whole)).where("node != leader")
+        pairs.append(met.select("node", "leader"))
+    met = reduce(DataFrame.unionByName, pairs).select(
+        F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct()
+    return _alike(met, nodes, least).where("alike").select("node", "leader")
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
