@@ -29,7 +29,7 @@ def _with_file_order(df: DataFrame, file_order: DataFrame) -> DataFrame:
     return df.join(F.broadcast(order), INGEST_FILE, "left")
 
 
-def repeat_sales_pairs(silver_transactions: DataFrame) -> DataFrame:
+def repeat_sales_pairs(silver_transactions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each sale of a property with its previous sale.
 
     A property is (Postcode, PAON, SAON), SAON NULL equal to NULL.  Sales
@@ -37,15 +37,16 @@ def repeat_sales_pairs(silver_transactions: DataFrame) -> DataFrame:
     so a property with n sales gives n-1 pairs, never all pairs.  The
     predecessor comes from range partitions of the sorted sales, so one
     property with a large share of all sales is split across tasks.
+    ``carry`` names further columns of the second sale to keep.
     """
     sales = silver_transactions.where(
         F.col("Postcode").isNotNull() & (F.col("Postcode") != "") & F.col("PAON").isNotNull()
         & F.col("DateOfTransaction").isNotNull() & F.col("Price").isNotNull()
-    ).select(*PROPERTY_KEY, "TransactionId", "DateOfTransaction", "Price")
+    ).select(*PROPERTY_KEY, "TransactionId", "DateOfTransaction", "Price", *carry)
     stepped = with_previous(sales, PROPERTY_KEY, ["DateOfTransaction", "TransactionId"],
                             ["TransactionId", "DateOfTransaction", "Price"], prefix="_prev_")
     return stepped.where(F.col("_prev_TransactionId").isNotNull()).select(
-        *PROPERTY_KEY,
+        *PROPERTY_KEY, *carry,
         F.col("_prev_TransactionId").alias("first_id"), F.col("TransactionId").alias("second_id"),
         F.col("_prev_DateOfTransaction").alias("first_date"), F.col("DateOfTransaction").alias("second_date"),
         F.col("_prev_Price").alias("first_price"), F.col("Price").alias("second_price"))
@@ -59,19 +60,19 @@ def repeat_sales_index(silver_transactions: DataFrame) -> DataFrame:
     b[t1]``.  The least-squares normal equations are sums over pairs, so
     Spark aggregates them per (county, month, month) with partial
     aggregation; only the small per-county systems (months x months) are
-    solved, one county per task.  The index is ``100 * exp(b[t])`` with the
-    county's first month as base 100.  Returns ``County, month, index,
-    pairs`` where ``pairs`` counts pairs whose second sale is in that month.
+    solved, one county per task.  Only months that a chain of pairs links can
+    be compared, so each linked group of months has its own base: its first
+    month, where the index ``100 * exp(b[t])`` is 100.  Returns ``County,
+    month, base_month, index, pairs`` where ``pairs`` counts pairs whose
+    second sale is in that month.
     """
     import numpy as np
     import pandas as pd
 
-    pairs = repeat_sales_pairs(silver_transactions).where(
+    pairs = repeat_sales_pairs(silver_transactions.where(F.col("TransactionId").isNotNull()), ("County",)).where(
+        F.col("County").isNotNull() &
         (F.col("first_price") > 0) & (F.col("second_price") > 0) & (F.col("first_date") < F.col("second_date")))
-    county = silver_transactions.where(F.col("County").isNotNull()).select(
-        F.col("TransactionId").alias("second_id"), "County")
-    tagged = pairs.join(county, "second_id")
-    rows = tagged.select(
+    rows = pairs.select(
         "County", F.trunc("first_date", "month").alias("t1"), F.trunc("second_date", "month").alias("t2"),
         (F.log(F.col("second_price")) - F.log(F.col("first_price"))).alias("r"),
     ).where(F.col("t1") < F.col("t2"))
@@ -101,15 +102,23 @@ def repeat_sales_index(silver_transactions: DataFrame) -> DataFrame:
             if i == j:
                 xty[at[i]] += y
                 count[at[i]] += n
-        # Fix the base month's effect at 0 and solve for the rest.
         beta = np.zeros(size)
-        if size > 1:
-            beta[1:] = np.linalg.lstsq(xtx[1:, 1:], xty[1:], rcond=None)[0]
-        return pd.DataFrame({"County": frame["County"].iloc[0], "month": months,
+        base = np.full(size, -1)
+        for first in range(size):
+            if base[first] >= 0:
+                continue
+            group = {first}  # the months that pairs link to this one
+            while (wider := group | set(np.flatnonzero(xtx[sorted(group)].any(0)).tolist())) != group:
+                group = wider
+            base[sorted(group)] = first
+            rest = sorted(group - {first})  # the base month's effect is 0
+            if rest:
+                beta[rest] = np.linalg.lstsq(xtx[np.ix_(rest, rest)], xty[rest], rcond=None)[0]
+        return pd.DataFrame({"County": frame["County"].iloc[0], "month": months, "base_month": [months[b] for b in base],
                              "index": 100.0 * np.exp(beta), "pairs": count})
 
     return normal.groupBy("County").applyInPandas(
-        solve, "County string, month date, index double, pairs long")
+        solve, "County string, month date, base_month date, index double, pairs long")
 
 
 def approx_distinct_postcodes(silver_transactions: DataFrame, relative_error: float = 0.01) -> DataFrame:

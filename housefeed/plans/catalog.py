@@ -28,7 +28,10 @@ def publish(spark: SparkSession, layout: Layout, tables: list[str] | None = None
         name = f"{layer}.{table}"
         properties = f" TBLPROPERTIES ('quality' = '{layer}')" if layer in ("bronze", "silver") else ""
         comment = f" COMMENT {_quote(COMMENTS[table])}" if table in COMMENTS else ""
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":  # dropping it would delete its data
+                raise ValueError(f"{name} is not one of this pipeline's tables; publish in another catalog")
+            spark.sql(f"DROP TABLE {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') "
                   f"LOCATION {_quote(layout.table(table))}{comment}{properties}")
         if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = '# Partition Information'").count():

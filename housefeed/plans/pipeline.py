@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from housefeed.feeds import PRICE_INDEX_RULES, APPROVALS_RULES, SALE_FIELDS, TRANSACTION_RULES
+from housefeed.feeds import APPROVALS_RULES, INGEST_FILE, PRICE_INDEX_RULES, SALE_FIELDS, TRANSACTION_RULES
 from housefeed.operators.profile import null_profile
 from housefeed.plans import gold, silver
 from housefeed.sources.landing import file_listing
-from housefeed.sources.tables import LAYER_OF, Layout, read_table, stream_table
+from housefeed.sources.tables import LAYER_OF, Layout, read_table, stream_table, write_batch
 from housefeed.streaming import gold as gold_stream
 from housefeed.streaming.ingest import (headed_schema, headerless_schema, ingest_headed_feed,
                                         ingest_headerless_feed, load_columns)
@@ -30,6 +30,9 @@ from housefeed.streaming.silver import SilverBatchWriter, dates_log_path, read_p
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 TABLE_ORDER = list(LAYER_OF)
+STATE_PARTITIONS = 8
+MANY_FILES = 1000
+FEEDS = ("approvals", "price_index", "price_paid")
 SALES_BRONZE_FIELDS = [f"_c{i}" for i in range(len(SALE_FIELDS))]
 
 
@@ -62,26 +65,30 @@ class Pipeline:
     """One medallion pipeline over a landing folder.
 
     ``files_per_batch`` bounds the files each streaming micro-batch takes.
-    With 1, "first delivered wins" deduplication and the date watermark
-    follow delivery order exactly; larger values trade that exactness within
-    a batch for fewer, larger micro-batches.  ``state_partitions`` fixes the
-    number of state-store partitions when a checkpoint is first created.
+    With 1, "first delivered wins" deduplication follows delivery order
+    exactly; larger values trade that exactness within a batch for fewer,
+    larger micro-batches.  The date watermark always moves one delivered file
+    at a time.  ``state_partitions`` fixes the number of state-store
+    partitions when a checkpoint is first created: every micro-batch opens
+    all of them, so it grows with the keys kept, not with the session's
+    shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, layout: Layout, files_per_batch: int = 1,
-                 state_partitions: int | None = None, watermark_delay: str | None = "1 day"):
+                 state_partitions: int = STATE_PARTITIONS, watermark_delay: str | None = "1 day"):
         self.spark = spark
         self.layout = layout
         self.files_per_batch = files_per_batch
-        self.state_partitions = state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.state_partitions = state_partitions
         self.watermark_delay = watermark_delay
 
     # ---- settings -------------------------------------------------------------------------
-    def _stream_settings(self):
+    def stream_settings(self, **more: str):
         return session_settings(self.spark, {
             "spark.sql.shuffle.partitions": str(self.state_partitions),
             "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            **more,
         })
 
     # ---- schemas and reads -----------------------------------------------------------------
@@ -114,72 +121,109 @@ class Pipeline:
         return file_listing(self.spark, self.layout.landing).select("path", "modified_at")
 
     # ---- layers ------------------------------------------------------------------------------
-    def run_bronze(self) -> None:
+    def run_bronze(self, feeds: Sequence[str] = FEEDS) -> None:
+        """Load the new files of the feeds."""
         lay = self.layout
-        with self._stream_settings():
-            queries = self._start_bronze(lay)
+        start = {
+            "approvals": lambda: ingest_headed_feed(
+                self.spark, lay.feed("approvals"), lay.table("bronze_approvals"), lay.checkpoint("bronze_approvals"),
+                self.files_per_batch),
+            "price_index": lambda: ingest_headed_feed(
+                self.spark, lay.feed("price_index"), lay.table("bronze_price_index"),
+                lay.checkpoint("bronze_price_index"), self.files_per_batch),
+            "price_paid": lambda: ingest_headerless_feed(
+                self.spark, lay.feed("price_paid"), lay.table("bronze_transactions"),
+                lay.checkpoint("bronze_transactions"), SALES_BRONZE_FIELDS, self.files_per_batch),
+        }
+        with self.stream_settings():
+            queries = [start[feed]() for feed in feeds]
         await_all(queries)
 
-    def _start_bronze(self, lay: Layout) -> list[StreamingQuery]:
-        return [
-            ingest_headed_feed(self.spark, lay.feed("approvals"), lay.table("bronze_approvals"),
-                               lay.checkpoint("bronze_approvals"), self.files_per_batch),
-            ingest_headed_feed(self.spark, lay.feed("price_index"), lay.table("bronze_price_index"),
-                               lay.checkpoint("bronze_price_index"), self.files_per_batch),
-            ingest_headerless_feed(self.spark, lay.feed("price_paid"), lay.table("bronze_transactions"),
-                                   lay.checkpoint("bronze_transactions"), SALES_BRONZE_FIELDS,
-                                   self.files_per_batch),
-        ]
-
     def _bronze_stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.layout.table(name), self.schema(name), self.files_per_batch)
 
-    def run_silver(self) -> None:
-        lay = self.layout
-        with self._stream_settings():
-            queries = [
-                start_silver(silver.approvals(self._bronze_stream("bronze_approvals")),
-                             SilverBatchWriter("silver_approvals", lay.table("silver_approvals"),
-                                               self.schema("silver_approvals"), APPROVALS_RULES, lay.metrics),
-                             lay.checkpoint("silver_approvals")),
-                start_silver(silver.price_index(self._bronze_stream("bronze_price_index")),
-                             SilverBatchWriter("silver_price_index", lay.table("silver_price_index"),
-                                               self.schema("silver_price_index"), PRICE_INDEX_RULES, lay.metrics,
-                                               partition_by="RegionName", date_column="Date"),
-                             lay.checkpoint("silver_price_index")),
-                start_silver(silver.transactions(self._bronze_stream("bronze_transactions")),
-                             SilverBatchWriter("silver_transactions", lay.table("silver_transactions"),
-                                               self.schema("silver_transactions"), TRANSACTION_RULES,
-                                               lay.metrics),
-                             lay.checkpoint("silver_transactions")),
-            ]
+    def run_silver(self, feeds: Sequence[str] = FEEDS) -> None:
+        """Clean and check what bronze has gained from the feeds."""
+        plans = {
+            "approvals": ("approvals", silver.approvals, APPROVALS_RULES, {}),
+            "price_index": ("price_index", silver.price_index, PRICE_INDEX_RULES,
+                            {"partition_by": "RegionName", "date_column": "Date"}),
+            "price_paid": ("transactions", silver.transactions, TRANSACTION_RULES, {}),
+        }
+        queries = []
+        with self.stream_settings():
+            for name, plan, rules, options in (plans[feed] for feed in feeds):
+                table = f"silver_{name}"
+                writer = SilverBatchWriter(table, self.layout.table(table), self.schema(table), rules,
+                                           self.layout.metrics, **options)
+                queries.append(start_silver(plan(self._bronze_stream(f"bronze_{name}")), writer,
+                                            self.layout.checkpoint(table)))
         await_all(queries)
 
     def refresh_missing_data(self) -> None:
         null_profile(self.read("bronze_price_index")).write.mode("overwrite").parquet(
             self.layout.table("silver_missing_data"))
 
+    def log_delivered_dates(self) -> None:
+        """Give each price-index file that is new in silver one log file with its dates, in delivery order.
+
+        Bronze and silver may hold a delivered file in several parts; the watermark has to see it whole.
+        """
+        table = self.layout.table("silver_price_index")
+        schema = T.StructType([*gold_stream.DATE_ONLY.fields, T.StructField(INGEST_FILE, T.StringType())])
+        dates = read_table(self.spark, dates_log_path(table), schema)
+        logged = read_table(self.spark, f"{table}/_deliveries", schema).select(INGEST_FILE).distinct()
+        order = self.file_order().withColumnRenamed("path", INGEST_FILE)
+        fresh = dates.select(INGEST_FILE).distinct().join(logged, INGEST_FILE, "left_anti").join(order, INGEST_FILE)
+        number = logged.count()
+        for row in fresh.orderBy("modified_at", INGEST_FILE).collect():  # one row per new file
+            write_batch(dates.where(F.col(INGEST_FILE) == row[INGEST_FILE]).distinct().coalesce(1),
+                        f"{table}/_deliveries", number)
+            number += 1
+
     def price_index_dates_stream(self) -> DataFrame:
-        return stream_table(self.spark, dates_log_path(self.layout.table("silver_price_index")),
-                            gold_stream.DATE_ONLY, self.files_per_batch)
+        """The dates of the silver price index, one delivered file per micro-batch."""
+        return stream_table(self.spark, f"{self.layout.table('silver_price_index')}/_deliveries",
+                            gold_stream.DATE_ONLY, 1)
+
+    def kept_dates_stream(self) -> DataFrame:
+        """The price-index dates that were not late."""
+        return stream_table(self.spark, self.layout.table("kept_dates"), gold_stream.DATE_ONLY, MANY_FILES)
 
     def approvals_dates_stream(self) -> DataFrame:
         return stream_table(self.spark, self.layout.table("silver_approvals"),
-                            silver.APPROVALS_SCHEMA, self.files_per_batch).select("Date")
+                            silver.APPROVALS_SCHEMA, MANY_FILES).select("Date")
 
-    def run_gold(self) -> None:
+    def run_dates(self) -> None:
+        """Bring the date dimension up to date with silver."""
         lay = self.layout
-        with self._stream_settings():
-            dates = gold_stream.union_distinct_dates(self.price_index_dates_stream(), self.approvals_dates_stream(),
-                                                     self.watermark_delay)
+        self.log_delivered_dates()
+        with self.stream_settings(**gold_stream.EXACT_WATERMARK):
+            kept = gold_stream.late_dates_dropped(self.price_index_dates_stream(), self.watermark_delay)
+            query = gold_stream.start_append(kept, lay.table("kept_dates"), lay.checkpoint("kept_dates"))
+        await_all([query])
+        with self.stream_settings():
+            dates = gold_stream.union_distinct_dates(self.kept_dates_stream(), self.approvals_dates_stream())
             query = gold_stream.start_append(gold_stream.date_attributes(dates), lay.table("dim_date"),
                                              lay.checkpoint("dim_date"))
+        await_all([query])
+
+    def run_gold(self) -> None:
+        lay = self.layout
+        self.run_dates()
         silver_pi = self.read("silver_price_index")
         silver_tx = self.read("silver_transactions")
         gold.dim_region(silver_pi).write.mode("overwrite").parquet(lay.table("dim_region"))
         gold.dim_location(silver_tx).write.mode("overwrite").parquet(lay.table("dim_location"))
         gold.dim_property_type(silver_tx).write.mode("overwrite").parquet(lay.table("dim_property_type"))
-        await_all([query])
+
+    def refresh_dates(self) -> DataFrame:
+        """Build the date dimension and only the tables it needs; returns it."""
+        feeds = ("approvals", "price_index")
+        self.run_bronze(feeds)
+        self.run_silver(feeds)
+        self.run_dates()
+        return self.read("dim_date")
 
     def refresh(self) -> DataFrame:
         """Build all eleven tables in dependency order; returns ``table, layer, rows``."""

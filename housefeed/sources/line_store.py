@@ -6,8 +6,8 @@ modified_at, header``); ``approval_lines``, ``index_lines`` and
 where ``_cK`` is field K+1 of the line in the file's own order.
 
 Headed feeds may reorder their columns, so a field is found by the name its
-file's header gives it: the per-file name-to-position maps are one small
-row per file, broadcast to the line scan.
+file's header gives it.  There are few different headers, so each named column
+is a plain choice between line fields by the kind of header of the file.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from housefeed.functions.names import clean_name_column
 
 LINE_TABLES = {"approvals": "approval_lines", "price_index": "index_lines", "price_paid": "paid_lines"}
 
-# Above this many delivered files the per-file header maps are joined by
+# Above this many delivered files the per-file header kinds are joined by
 # shuffle instead of broadcast.
 BROADCAST_FILE_LIMIT = 200_000
 
@@ -40,13 +40,6 @@ def header_tokens(files: DataFrame) -> DataFrame:
     ).withColumn("name", clean_name_column("raw"))
 
 
-def header_maps(files: DataFrame) -> DataFrame:
-    """``file_id, positions``: map from cleaned field name to 1-based field position."""
-    tokens = header_tokens(files)
-    return tokens.groupBy("file_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", (F.col("position") + 1).alias("p")))).alias("positions"))
-
-
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_FILE_LIMIT else df
 
@@ -62,13 +55,24 @@ def by_header_name(spark: SparkSession, store_dir: str, feed: str) -> tuple[Data
     tokens = header_tokens(files)
     first_seen = tokens.groupBy("name").agg(F.min(F.struct("modified_at", "file_id", "position")).alias("o"))
     names = [r["name"] for r in first_seen.orderBy("o").collect()]  # one row per column name
-    maps = header_maps(files)
-    body = lines(spark, store_dir, feed)
-    fields = sorted((c for c in body.columns if c.startswith("_c")), key=lambda c: int(c[2:]))
-    joined = body.join(_maybe_broadcast(maps, files.count()), "file_id")
-    values = F.array(*[F.col(c) for c in fields])
+    # Files come with few different headers: one row per name and place that it has in some header.
+    headers: dict[str, dict[int, list[str]]] = {}
+    for row in tokens.join(files.select("file_id", "header"), "file_id").groupBy("name", "position").agg(
+            F.array_sort(F.collect_set("header")).alias("headers")).orderBy("name", "position").collect():
+        headers.setdefault(row["name"], {})[row["position"]] = row["headers"]
+    kinds = {header: i for i, header in enumerate(sorted({h for p in headers.values() for hs in p.values() for h in hs}))}
+    kind = F.element_at(F.create_map(*[F.lit(v) for pair in kinds.items() for v in pair]), F.col("header"))
+    of_file = files.where(F.col("header").isNotNull()).select("file_id", kind.alias("_kind"))
+    joined = lines(spark, store_dir, feed).join(_maybe_broadcast(of_file, files.count()), "file_id")
 
     def field(name: str) -> Column:
-        return F.try_element_at(values, F.try_element_at(F.col("positions"), F.lit(name)))
+        """The field itself where all headers agree on its place, else a choice by the kind of header."""
+        places = headers[name]
+        if sum(map(len, places.values())) == len(kinds) and len(places) == 1:
+            return F.col(f"_c{next(iter(places))}")
+        value = F.lit(None).cast("string")
+        for place, of in places.items():
+            value = F.when(F.col("_kind").isin([kinds[h] for h in of]), F.col(f"_c{place}")).otherwise(value)
+        return value
 
     return joined.select("file_id", "line_no", *[field(n).alias(n) for n in names]), names

@@ -1,12 +1,14 @@
 """Streaming gold: the date dimension from both silver date streams.
 
 The price-index side carries a one-day watermark on its dates: after each
-micro-batch the watermark is the latest date seen minus one day, and later
+delivered file the watermark is the latest date seen minus one day, and later
 rows dated at or before it are dropped as late.  Spark only accepts
 watermarks on timestamps, so each date becomes its UTC midnight for the
-watermark and goes back to a date before the union, which keeps the
-approvals side (no watermark) from losing rows.  The union is deduplicated
-by a second, never-expiring state that holds one entry per distinct date.
+watermark.  That side is a stream of its own, with its own stored result: a
+query with one stateful operator can drop late rows by the watermark of the
+batch just before (``EXACT_WATERMARK``), while one with several lags a batch
+behind.  A second stream merges the kept dates with those of the approvals
+and emits each date once; its state never expires.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from housefeed.functions.parsing import date_key, month_name, utc_date, utc_midnight
 
+# With a single stateful operator, late rows are judged by the watermark after the previous batch.
+EXACT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 DATE_ONLY = T.StructType([T.StructField("Date", T.DateType())])
 DIM_DATE_SCHEMA = T.StructType([
     T.StructField("Date", T.DateType()), T.StructField("DateKey", T.StringType()),
@@ -48,12 +53,10 @@ def late_dates_dropped(dates: DataFrame, delay: str | None = "1 day", column: st
     return kept.select(utc_date(F.col("_event_time")).alias("Date"))
 
 
-def union_distinct_dates(price_index_dates: DataFrame, approvals_dates: DataFrame,
-                         delay: str | None = "1 day") -> DataFrame:
+def union_distinct_dates(kept_price_index_dates: DataFrame, approvals_dates: DataFrame) -> DataFrame:
     """Each date of either side once, across all batches and runs."""
-    left = late_dates_dropped(price_index_dates, delay)
     right = approvals_dates.where(F.col("Date").isNotNull()).select("Date")
-    return left.unionByName(right).dropDuplicates(["Date"])
+    return kept_price_index_dates.select("Date").unionByName(right).dropDuplicates(["Date"])
 
 
 def start_append(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:

@@ -3,9 +3,9 @@
 Each silver stream reads its bronze table one file at a time (so the first
 delivery of a key is the one the deduplication state keeps), applies the
 silver definition and hands every micro-batch to :class:`SilverBatchWriter`.
-The writer stores the batch in its own folder (replays overwrite it), then
-counts the rules on just that batch's rows, grouped by source file, and
-stores the counts next to the table.  Nothing rescans the whole table.
+The writer keeps the batch in memory (or on disk) while it stores the rows in
+the batch's own folder, which a replay overwrites, and counts the rules by
+source file.  No stored row is read back.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from housefeed.feeds import Rule
+from housefeed.feeds import INGEST_FILE, Rule
 from housefeed.operators.quality import batch_rule_metrics
-from housefeed.sources.tables import BATCH, NO_SUCCESS_MARKER, path_exists, read_table, write_batch
+from housefeed.sources.tables import BATCH, NO_SUCCESS_MARKER, path_exists, write_batch
+
+FILES_PER_PARTITION = 2
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("rule", T.StringType()),
@@ -29,7 +31,7 @@ METRICS_SCHEMA = T.StructType([
 
 
 def dates_log_path(table_dir: str) -> str:
-    """Hidden folder holding, per micro-batch, the distinct dates the batch added."""
+    """Hidden folder holding, per micro-batch, the distinct dates that each source file added."""
     return f"{table_dir}/_dates"
 
 
@@ -46,30 +48,28 @@ class SilverBatchWriter:
         self.partition_by = partition_by
         self.date_column = date_column
 
-    def _written(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        if self.partition_by:
-            if not path_exists(spark, self.table_dir):
-                return spark.createDataFrame([], self.schema)
-            stored = spark.read.schema(self.schema).parquet(self.table_dir)
-            return stored.where(F.col(BATCH) == batch_id).select(*self.schema.names)
-        return read_table(spark, f"{self.table_dir}/{BATCH}={batch_id}", self.schema)
-
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        rows = df.select(*[F.col(f"`{f.name}`") for f in self.schema.fields])
-        if self.partition_by:
-            (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").options(**NO_SUCCESS_MARKER)
-             .partitionBy(self.partition_by, BATCH).parquet(self.table_dir))
-        else:
+        rows = df.select(*[F.col(f"`{f.name}`") for f in self.schema.fields]).persist()
+        try:
+            self._write(rows, batch_id)
+            # Counts are one row per (file, rule) of this batch: tiny.
+            write_batch(batch_rule_metrics(rows, self.rules, self.table).coalesce(1),
+                        f"{self.metrics_dir}/table={self.table}", batch_id)
+            if self.date_column:
+                dates = rows.where(F.col(self.date_column).isNotNull()).select(self.date_column, INGEST_FILE).distinct()
+                write_batch(dates.coalesce(1), dates_log_path(self.table_dir), batch_id)
+        finally:
+            rows.unpersist()
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.partition_by:
             write_batch(rows, self.table_dir, batch_id)
-        written = self._written(spark, batch_id)
-        # Counts are one row per (file, rule) of this batch: tiny.
-        write_batch(batch_rule_metrics(written, self.rules, self.table).coalesce(1),
-                    f"{self.metrics_dir}/table={self.table}", batch_id)
-        if self.date_column:
-            dates = written.where(F.col(self.date_column).isNotNull()).select(self.date_column).distinct()
-            write_batch(dates.coalesce(1), dates_log_path(self.table_dir), batch_id)
+            return
+        # Each partition's rows meet in at most FILES_PER_PARTITION tasks, so a batch adds few files.
+        salt = F.pmod(F.xxhash64(self.date_column or INGEST_FILE), F.lit(FILES_PER_PARTITION))
+        (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).repartition(F.col(self.partition_by), salt)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**NO_SUCCESS_MARKER)
+         .partitionBy(self.partition_by, BATCH).parquet(self.table_dir))
 
 
 def start_silver(silver: DataFrame, writer: SilverBatchWriter, checkpoint_dir: str,

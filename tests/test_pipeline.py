@@ -1,11 +1,13 @@
 import datetime as dt
+import glob
 import os
 
 from housefeed.feeds import PRICE_INDEX_MEASURES
 from housefeed.operators.quality import rule_report
 from housefeed.feeds import RULES_BY_TABLE
-from housefeed.plans.pipeline import Pipeline
+from housefeed.plans.pipeline import Pipeline, session_settings
 from housefeed.sources.tables import Layout
+from housefeed.streaming.silver import FILES_PER_PARTITION
 
 TITLE = ("Monthly number of total sterling approvals for house purchase to individuals seasonally adjusted"
          "              [a]             LPMVTVX")
@@ -119,3 +121,23 @@ def test_two_runs_on_one_checkpoint(spark, scratch):
 
     third = {r.table: r.rows for r in pipeline.refresh().collect()}
     assert third == second
+
+
+def test_late_dates_go_whatever_the_size_of_files_and_batches(spark, tmp_path):
+    """Made-up deliveries: an old date right after a new one is late; one delivery read in parts keeps all its dates."""
+    days = [f"01/{month:02d}/2023" for month in range(12, 0, -1)]
+    landing = f"{tmp_path}/landing"
+    write(f"{landing}/price_index/a.csv", index_file(["Date", "RegionName"], [
+        row(day, "North", "A001", "100", "1.0") for day in days]), 20)
+    write(f"{landing}/price_index/b.csv", index_file(["Date", "RegionName"], [
+        row("01/06/2020", "North", "A001", "100", "1.0"), row("01/02/2024", "North", "A001", "100", "1.0")]), 19)
+    write(f"{landing}/approvals/a1.csv", f"Date,{TITLE}\n31 Jan 24,500\n", 30)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        pipeline = Pipeline(spark, Layout(root=f"{tmp_path}/tables", landing=landing), state_partitions=2)
+        dates = {r.Date for r in pipeline.refresh_dates().collect()}
+    parts = glob.glob(f"{tmp_path}/tables/bronze/bronze_price_index/batch=0/part-*")
+    assert len(parts) > 1
+    assert dates == {dt.date(2023, m, 1) for m in range(1, 13)} | {dt.date(2024, 2, 1), dt.date(2024, 1, 31)}
+    stored = glob.glob(f"{tmp_path}/tables/silver/silver_price_index/RegionName=North/batch=*/part-*")
+    batches = {os.path.dirname(path) for path in stored}
+    assert len(stored) <= FILES_PER_PARTITION * len(batches)
