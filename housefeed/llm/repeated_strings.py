@@ -195,7 +195,8 @@ def _repeats_by_string(marked: DataFrame, length: int) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id, spans`` with ``spans`` an array of ``version, start, end``: bytes covered by an earlier string.
 
-    ``documents`` has ``id`` (never null), ``version`` (a hash of the text) and ``text``.
+    ``documents`` has ``id`` (never null), ``version`` (a hash of the text) and ``text``.  All its columns
+    are read here, so that Spark can use one shuffle of the texts for this and for a later join by ``id``.
     """
     anchors = find_anchors(documents, length)
     repeated = anchors.groupBy("anchor").agg(F.sum("places").alias("places"), F.sum("size").alias("bytes")).where(
@@ -205,7 +206,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         F.collect_set(F.when(F.col("is_frequent"), F.col("anchor"))).alias("frequent")))
     none = F.expr("CAST(array() AS array<bigint>)")
     marked = documents.join(marks, F.col("id") == F.col("of"), "left_outer").where("of IS NOT NULL").select(
-        "id", "version", "text", F.coalesce("anchors", none).alias("anchors"), F.coalesce("frequent", none).alias("frequent"))
+        *documents.columns, F.coalesce("anchors", none).alias("anchors"), F.coalesce("frequent", none).alias("frequent"))
     spans = _repeats_by_anchor(cut_stretches(marked, length), length)
     if not marks.where("size(frequent) > 0").isEmpty():
         spans = spans.unionByName(_repeats_by_string(marked, length))
