@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from housefeed.llm.burrows_wheeler import shared_prefixes
@@ -199,11 +199,12 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     are read here, so that Spark can use one shuffle of the texts for this and for a later join by ``id``.
     """
     anchors = find_anchors(documents, length)
-    repeated = anchors.groupBy("anchor").agg(F.sum("places").alias("places"), F.sum("size").alias("bytes")).where(
-        F.col("places") > 1).select(F.col("anchor").alias("shared"), (F.col("bytes") > GROUP_BYTES).alias("is_frequent"))
-    marks = checkpointed(anchors.join(repeated, F.col("anchor") == F.col("shared")).groupBy(F.col("id").alias("of")).agg(
-        F.collect_set(F.when(~F.col("is_frequent"), F.col("anchor"))).alias("anchors"),
-        F.collect_set(F.when(F.col("is_frequent"), F.col("anchor"))).alias("frequent")))
+    same = Window.partitionBy("anchor")
+    repeated = anchors.withColumns({"places": F.sum("places").over(same), "bytes": F.sum("size").over(same)}).where("places > 1")
+    is_frequent = F.col("bytes") > GROUP_BYTES
+    marks = checkpointed(repeated.groupBy(F.col("id").alias("of")).agg(
+        F.collect_set(F.when(~is_frequent, F.col("anchor"))).alias("anchors"),
+        F.collect_set(F.when(is_frequent, F.col("anchor"))).alias("frequent")))
     none = F.expr("CAST(array() AS array<bigint>)")
     marked = documents.join(marks, F.col("id") == F.col("of"), "left_outer").where("of IS NOT NULL").select(
         *documents.columns, F.coalesce("anchors", none).alias("anchors"), F.coalesce("frequent", none).alias("frequent"))
