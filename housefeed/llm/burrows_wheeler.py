@@ -49,10 +49,11 @@ def shared_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     following[by_symbol[:-1][same]] = by_symbol[1:][same]
     border = np.zeros(n + 1, bool)
     border[[0, n]] = True
-    start, end = np.array([0]), np.array([n])
+    start, end = np.array([0], np.int32), np.array([n], np.int32)
     for _ in range(length):
         size = end - start
-        inside = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        total = np.cumsum(size, dtype=np.int32)
+        inside = np.repeat(start - total + size, size) + np.arange(total[-1], dtype=np.int32)
         first = inside[previous[inside] < np.repeat(start, size)]
         last = inside[following[inside] >= np.repeat(end, size)]
         # Intervals of different strings of one length are apart, so sorting pairs starts and ends.

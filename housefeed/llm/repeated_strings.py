@@ -29,16 +29,28 @@ from housefeed.llm.texts import checkpointed, map_text_parts, read_documents, te
 LENGTH = 100
 GRAM = 16
 LONGEST_RUN = 512
-RUNS_AT_ONCE = 1 << 12
+RUNS_AT_ONCE = 1 << 10
+PART_BYTES = 1 << 15
 GROUP_BYTES = 1_200_000
-BLOCK_BYTES = 600_000
+BLOCK_BYTES = 100_000
 NO_ID = -(1 << 63)
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def string_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every short string, and the least of those in every string of ``length`` bytes;
+    computed in parts that a processor's cache holds."""
+    least = np.empty(max(0, len(data) - length + 1), np.uint64)
+    hashes = np.empty(len(least) + length - GRAM, np.uint64)
+    for at in range(0, len(least), PART_BYTES):
+        part = gram_hashes(data[at:at + PART_BYTES + length - 1], GRAM)
+        hashes[at:at + len(part)] = part
+        least[at:at + PART_BYTES] = window_minima(part, length - GRAM + 1)
+    return hashes, least
+
+
+def anchored_runs(least: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with one anchor: their text, first and last start in it (end
-    exclusive), and anchor."""
-    least = window_minima(gram_hashes(data, GRAM), length - GRAM + 1)
+    exclusive), and anchor.  ``least`` has the anchor of every string."""
     if not len(least):
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
     turns = np.flatnonzero(least[1:] != least[:-1]) + 1
@@ -55,24 +67,30 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     return text, start - offsets[text], end - offsets[text], least[start]
 
 
-def places_of_anchor(data: np.ndarray, start: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
+def places_of_anchor(hashes: np.ndarray, least: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """1 for each run that holds its anchor once, 2 for those that repeat it and so may repeat themselves."""
-    places = np.ones(len(start), np.int32)
-    windows = np.lib.stride_tricks.sliding_window_view(gram_hashes(data, GRAM), length - GRAM + 1) if len(start) else None
-    for at in range(0, len(start), RUNS_AT_ONCE):
-        first, last = start[at:at + RUNS_AT_ONCE], end[at:at + RUNS_AT_ONCE] - 1
-        leftmost = first + windows[first].argmin(1)
-        rightmost = last + length - GRAM - windows[last][:, ::-1].argmin(1)
-        places[at:at + RUNS_AT_ONCE] += leftmost != rightmost
-    return places
+    width = len(hashes) - len(least) + 1
+    last = end - 1
+    # Where the string before has a greater anchor, this run's has just come in, as the last short string;
+    # where the string after has a greater one, it was the first short string of the run's last string.
+    leftmost, rightmost = start + width - 1, last.copy()
+    inner = np.flatnonzero((start == 0) | (least[start - 1] <= least[start]))
+    outer = np.flatnonzero((end == len(least)) | (least[np.minimum(end, len(least) - 1)] <= least[last]))
+    for at in range(0, max(len(inner), len(outer)), RUNS_AT_ONCE):
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
+        one, two = inner[at:at + RUNS_AT_ONCE], outer[at:at + RUNS_AT_ONCE]
+        leftmost[one] = start[one] + windows[start[one]].argmin(1)
+        rightmost[two] = last[two] + width - 1 - windows[last[two]][:, ::-1].argmin(1)
+    return 1 + (leftmost != rightmost).astype(np.int32)
 
 
 def find_anchors(documents: DataFrame, length: int) -> DataFrame:
     """``id, anchor, size, places`` for every run: the bytes of text behind it, and places_of_anchor."""
     def anchors(part: pa.RecordBatch) -> tuple[np.ndarray, list]:
         data, offsets = text_bytes(part.column("text"))
-        text, start, end, anchor = anchored_runs(data, offsets, length)
-        places = places_of_anchor(data, start + offsets[text], end + offsets[text], length)
+        hashes, least = string_anchors(data, length)
+        text, start, end, anchor = anchored_runs(least, offsets, length)
+        places = places_of_anchor(hashes, least, start + offsets[text], end + offsets[text])
         return text, [anchor.view(np.int64), (end - start + length - 1).astype(np.int32), places]
 
     return map_text_parts(documents.select("id", "text"), ["id"], "anchor long, size int, places int", anchors)
@@ -81,7 +99,7 @@ def find_anchors(documents: DataFrame, length: int) -> DataFrame:
 def _wanted_runs(part: pa.RecordBatch, column: str, length: int) -> tuple[np.ndarray, ...]:
     """The runs whose anchor is in the text's own list."""
     data, offsets = text_bytes(part.column("text"))
-    text, start, end, anchor = anchored_runs(data, offsets, length)
+    text, start, end, anchor = anchored_runs(string_anchors(data, length)[1], offsets, length)
     lists = part.column(column)
     owner = pc.list_parent_indices(lists).to_numpy().astype(np.uint64)
     listed = pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
