@@ -59,10 +59,14 @@ def text_counts(documents: DataFrame) -> DataFrame:
     return repeated.withColumn("n_repeat_words", covered).drop("places")
 
 
-def rule_order(counts: DataFrame, rules: dict[str, str], rows: int = SAMPLE_ROWS, seed: int = 7) -> list[str]:
-    """The rules by rejections per second on a sample of about ``rows`` documents, best first."""
-    total = counts.select("doc_id").count()
-    sample = counts.sample(min(1.0, rows / max(total, 1)), seed).persist()
+def sampled(documents: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 7) -> DataFrame:
+    """About ``rows`` of the documents, drawn before anything is counted in their texts."""
+    return documents.sample(min(1.0, rows / max(documents.count(), 1)), seed)
+
+
+def rule_order(counts: DataFrame, rules: dict[str, str]) -> list[str]:
+    """The rules by rejections per second on the counts of a sample, best first."""
+    sample = counts.persist()
     sample.count()
 
     def run(condition: Column) -> tuple[float, int]:
@@ -96,7 +100,7 @@ def quality_verdicts(documents: DataFrame, rules: dict[str, str] = REJECTIONS) -
     """
     counts = text_counts(documents)
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    kept = F.when(base_failed, F.lit(False)).otherwise(cascade(rules, rule_order(counts, rules)))
+    kept = F.when(base_failed, F.lit(False)).otherwise(cascade(rules, rule_order(text_counts(sampled(documents)), rules)))
     return counts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), kept.alias("kept"))
 
