@@ -20,13 +20,14 @@ from housefeed.operators.keys import dense_keys
 from housefeed.operators.quality import passes
 from housefeed.operators.sequence import with_previous
 from housefeed.plans.gold import LOCATION_ATTRS, all_present
+from housefeed.sources.line_store import broadcast_files
 
 PROPERTY_KEY = ["Postcode", "PAON", "SAON"]
 
 
 def _with_file_order(df: DataFrame, file_order: DataFrame) -> DataFrame:
     order = file_order.select(F.col("path").alias(INGEST_FILE), F.col("modified_at").alias("_modified_at"))
-    return df.join(F.broadcast(order), INGEST_FILE, "left")
+    return df.join(broadcast_files(order), INGEST_FILE, "left")
 
 
 def repeat_sales_pairs(silver_transactions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -20,6 +20,7 @@ from housefeed.functions.names import rename_required
 from housefeed.functions.parsing import (parse_date_day_first, parse_date_iso, parse_date_short_year,
                                          parse_number, strip_braces, strip_spaces, to_int32)
 from housefeed.operators.dedup import keep_first
+from housefeed.sources.line_store import broadcast_files
 
 SILVER_LINEAGE_FIELDS = [T.StructField(SILVER_TIMESTAMP, T.TimestampType()),
                          T.StructField(SILVER_SOURCE_FILE, T.StringType())]
@@ -44,7 +45,7 @@ def _file_order(df: DataFrame, file_order: DataFrame | None) -> tuple[DataFrame,
     if df.isStreaming or file_order is None:
         return df, []
     order = file_order.select(F.col("path").alias(INGEST_FILE), F.col("modified_at").alias("_modified_at"))
-    return df.join(F.broadcast(order), INGEST_FILE, "left"), [F.col("_modified_at"), F.col(INGEST_FILE)]
+    return df.join(broadcast_files(order), INGEST_FILE, "left"), [F.col("_modified_at"), F.col(INGEST_FILE)]
 
 
 def approvals(bronze: DataFrame) -> DataFrame:

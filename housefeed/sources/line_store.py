@@ -19,8 +19,8 @@ from housefeed.functions.names import clean_name_column
 
 LINE_TABLES = {"approvals": "approval_lines", "price_index": "index_lines", "price_paid": "paid_lines"}
 
-# Above this many delivered files the per-file header kinds are joined by
-# shuffle instead of broadcast.
+# Above this many delivered files, what is known per file is joined by shuffle
+# instead of broadcast.
 BROADCAST_FILE_LIMIT = 200_000
 
 
@@ -40,8 +40,9 @@ def header_tokens(files: DataFrame) -> DataFrame:
     ).withColumn("name", clean_name_column("raw"))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_FILE_LIMIT else df
+def broadcast_files(files: DataFrame) -> DataFrame:
+    """``files``, one row per delivered file, marked for broadcast if there are few enough."""
+    return F.broadcast(files) if files.count() <= BROADCAST_FILE_LIMIT else files
 
 
 def by_header_name(spark: SparkSession, store_dir: str, feed: str) -> tuple[DataFrame, list[str]]:
@@ -63,7 +64,7 @@ def by_header_name(spark: SparkSession, store_dir: str, feed: str) -> tuple[Data
     kinds = {header: i for i, header in enumerate(sorted({h for p in headers.values() for hs in p.values() for h in hs}))}
     kind = F.element_at(F.create_map(*[F.lit(v) for pair in kinds.items() for v in pair]), F.col("header"))
     of_file = files.where(F.col("header").isNotNull()).select("file_id", kind.alias("_kind"))
-    joined = lines(spark, store_dir, feed).join(_maybe_broadcast(of_file, files.count()), "file_id")
+    joined = lines(spark, store_dir, feed).join(broadcast_files(of_file), "file_id")
 
     def field(name: str) -> Column:
         """The field itself where all headers agree on its place, else a choice by the kind of header."""
