@@ -36,7 +36,8 @@ def without_repeated_units(documents: DataFrame, separator: str = "\n", min_word
 
     ``removed`` lists the spans taken out, in code points of the source text; ``text`` is what is left.
     ``separator`` ends a unit: a line break for lines, two of them for paragraphs.  Units of fewer than
-    ``min_words`` words are never removed, as short ones repeat by chance.  A null text counts as empty.
+    ``min_words`` words are never removed; with 1, only units without a word always stay.  A null text counts
+    as empty.
     Rows that share a ``doc_id`` rank by the digest of their text; rows equal in both rank alike, and
     keep or lose the same units.
     """
@@ -73,5 +74,5 @@ def without_repeated_units(documents: DataFrame, separator: str = "\n", min_word
 
 
 def document_line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier one has."""
-    return without_repeated_units(read_documents(spark, tables_dir))
+    """All documents without the lines, however short, that stand earlier in the corpus."""
+    return without_repeated_units(read_documents(spark, tables_dir), min_words=1)

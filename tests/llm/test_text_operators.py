@@ -10,7 +10,7 @@ from housefeed.llm import language_id
 from housefeed.llm.byte_bpe import vocabulary
 from housefeed.llm.language_id import Pieces, expected_pieces, forward, identify, in_a_known_language, learn
 from housefeed.llm.license_scan import NoticeSearch, license_notices
-from housefeed.llm.line_dedup import without_repeated_units
+from housefeed.llm.line_dedup import document_line_repeats, without_repeated_units
 from housefeed.llm.quality_rules import REJECTIONS, cascade, quality_verdicts, rule_order, text_counts
 
 LINE = "this line of boilerplate stands in very many different pages"
@@ -34,6 +34,13 @@ def test_paragraphs_and_rows_held_twice(documents):
     assert got == [(1, f"x\n\n{paragraph}\n\ny"), (2, ""), (2, ""), (3, LINE)]
 
 
+def test_short_lines_of_the_corpus_go_too(spark, documents, tmp_path):
+    documents((1, "Share\n\n---\na"), (2, "b\nshare!\n\n---"), (3, "Read more\nShare\nread more")).write.parquet(
+        str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.text for r in document_line_repeats(spark, str(tmp_path)).collect()}
+    assert got == {1: "Share\n\n---\na", 2: "b\n\n---", 3: "Read more\n"}
+
+
 # ---- license notices
 
 def _edited(text, edits, rng):
