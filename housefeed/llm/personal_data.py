@@ -26,7 +26,7 @@ LOOKALIKE_LETTERS = {
     "һ": "h", "ԛ": "q", "ԝ": "w", "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P",
     "С": "C", "Т": "T", "У": "Y", "Х": "X", "І": "I", "Ј": "J", "Ѕ": "S", "α": "a", "ο": "o", "ν": "v", "ι": "i",
     "κ": "k", "ρ": "p", "υ": "u", "Α": "A", "Β": "B", "Ε": "E", "Ζ": "Z", "Η": "H", "Ι": "I", "Κ": "K", "Μ": "M",
-    "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T", "Υ": "Y", "Χ": "X", "ı": "i", "ɡ": "g", "ɑ": "a",
+    "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T", "Υ": "Y", "Χ": "X", "ı": "i", "İ": "I", "ɡ": "g", "ɑ": "a",
 }
 LOOKALIKE_MARKS = {"․": ".", "。": ".", "｡": ".", "‐": "-", "‑": "-", "‒": "-", "–": "-", "−": "-"}
 INVISIBLE = "­​‌‍⁠﻿"
@@ -68,7 +68,8 @@ SIGN_OF_ADDRESS = re.compile(rf"{_AT}|{_DOT}|\s@|@\s", re.I)
 REACH = 160  # an address lies within so many characters of its first sign
 TOKENS = re.compile(rf"(?P<at>{_AT}|\s{{1,3}}at\s{{1,3}}|\s{{0,3}}@\s{{0,3}})|(?P<dot>{_DOT})|(?P<digit>\b(?:{_WORD})\b)"
                     r"|(?P<plus>\bplus\b[\s-]{0,3})|(?P<gap>[\s,-]+)", re.I)
-COUNTED_WORDS = frozenset([*DIGIT_WORDS, "dot", "punkt", "punto"])
+COUNTED_WORDS = frozenset([*DIGIT_WORDS, *"0123456789", "dot", "punkt", "point", "punto"])
+SEPARATORS = "-,.()[]{}<>"
 
 
 def _plain(char: str) -> str | None:
@@ -144,9 +145,14 @@ def unmask_characters(text: str) -> Rewritten:
 
 
 def spells_number(lower: str) -> bool:
-    """Whether SPELLED_DIGITS words for digits stand in a row."""
-    words = lower.replace("-", " ").replace(",", " ").replace(".", " ").split()
-    return b"\1" * SPELLED_DIGITS in bytes(map(COUNTED_WORDS.__contains__, words))
+    """Whether SPELLED_NUMBER can match: true for every text that it matches, and for few others.
+
+    The first and the last digit of a match may touch other characters; those between them are words
+    of their own, with nothing but separators and words for "dot" in between.
+    """
+    for mark in SEPARATORS:
+        lower = lower.replace(mark, " ")
+    return b"\1" * (SPELLED_DIGITS - 2) in bytes(map(COUNTED_WORDS.__contains__, lower.split()))
 
 
 def stretches(text: str) -> Iterator[tuple[re.Match, bool]]:

@@ -3,7 +3,8 @@ import re
 
 import pytest
 
-from housefeed.llm.personal_data import KINDS, luhn, personal_data, personal_data_spans, plain_spans
+from housefeed.llm.personal_data import (DIGIT_WORDS, KINDS, SPELLED_NUMBER, luhn, personal_data, personal_data_spans,
+                                         plain_spans, spells_number)
 
 # The addresses and numbers in this file are made up for the tests.
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -38,6 +39,12 @@ def test_plain_spans_match_the_patterns():
      "plus four four two zero seven nine four six zero nine five eight"),
     ("at one nine two dot one six eight dot one dot one five now", "ip",
      "one nine two dot one six eight dot one dot one five"),
+    ("call plus four 4 seven 9 one two 3 four five 6 seven today", "phone",
+     "plus four 4 seven 9 one two 3 four five 6 seven"),
+    ("at one nine two (dot) one six eight (dot) one (dot) one zero now", "ip",
+     "one nine two (dot) one six eight (dot) one (dot) one zero"),
+    ("call +four four two zero seven nine fİve six zero nine", "phone",
+     "+four four two zero seven nine fİve six zero nine"),  # a Turkish capital I
     ("card ４１１１ １１１１ １１１１ １１１１", "card", "４１１１ １１１１ １１１１ １１１１"),
 ])
 def test_disguised_spans_keep_their_source_offsets(text, kind, found):
@@ -46,6 +53,20 @@ def test_disguised_spans_keep_their_source_offsets(text, kind, found):
     assert [(KINDS[k], text[start:end]) for start, k, end in spans] == [(kind, found)]
 
 
+def test_no_spelled_number_is_passed_over():
+    rng, found = random.Random(5), 0
+    digits = [*DIGIT_WORDS, *map(str.upper, DIGIT_WORDS), *"0123456789"]
+    gaps = [" ", " ", "-", ", ", " dot ", " (dot) ", "[.]", "{ punto }", " <point> ", "\n", "\xa0", ".", "/"]
+    for _ in range(20_000):
+        size = rng.randint(7, 9)
+        inner = "".join(rng.choice(digits) + rng.choice(gaps[:rng.randint(1, len(gaps))]) for _ in range(size))
+        text = rng.choice(["", "+", "plus ", "“", "x/", "("]) + inner + rng.choice(digits) + rng.choice(["", "”", "!", "5", "'s"])
+        if SPELLED_NUMBER.search(text):
+            found += 1
+            assert spells_number(text.lower()), text
+    assert found > 5000
+
+
 @pytest.mark.parametrize("text", ["we look at the dot on one two three", "a dot b at c dot d.", "", "@", "one " * 6])
 def test_ordinary_text_has_none(text):
     assert personal_data(text) == ([], [])
