@@ -8,9 +8,10 @@ with the probability of the sets' weighted Jaccard similarity.  A text takes a f
 however many coordinates times elements it has.
 
 Texts with the same signature are one node.  Nodes that agree in a band of coordinates meet in a
-bucket, where each is compared with the least and the greatest node there, so a bucket of n texts makes
-about 2n comparisons, never all pairs.  Two alike nodes share five bands or more on average, each with
-its own company, and a chain of links is enough to join them.  A very full bucket is worked on in parts.
+bucket, where each is first compared with the least and the greatest node there; a chain of links is
+enough to join alike nodes, so this settles most of a bucket with about two comparisons for each node.
+Where nodes of a bucket are still in different groups, all pairs across groups are compared, in blocks
+of bounded size.  No two alike nodes that share a band therefore end in different groups.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SHINGLE = 5
 COORDINATES = 256
 BANDS = 32
 PARTS = 16
+BLOCK = 512  # so many nodes of a bucket are compared with as many others at a time
 SIMILARITY = 0.8
 FIRST_LEVEL = 2.0 ** -20
 LEVELS = 40
@@ -138,12 +140,19 @@ def _alike(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     return both.select("node", "leader", "one", "two").mapInPandas(compare, "node long, leader long, alike boolean")
 
 
-def _links(nodes: DataFrame, least: float) -> DataFrame:
-    """``node, leader`` for nodes that share a band and are alike."""
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """``bucket, node, members`` for nodes that share a band with others."""
     width = 2 * COORDINATES // BANDS
     buckets = nodes.select("node", F.explode(F.expr(
         f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(b, substring(signature, 1 + {width} * b, {width})))"))
-        .alias("bucket")).withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)))
+        .alias("bucket"))
+    shared = buckets.groupBy(F.col("bucket").alias("of")).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return checkpointed(buckets.join(shared, F.col("bucket") == F.col("of")).select("bucket", "node", "members"))
+
+
+def _links(meetings: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """``node, leader`` for alike nodes, one of them at an end of a bucket or of its part."""
+    buckets = meetings.select("bucket", "node", F.pmod(F.xxhash64("node"), F.lit(PARTS)).alias("part"))
     # Every node meets the first and the last of its part of the bucket, and the parts' firsts meet each other's first.
     part = Window.partitionBy("bucket", "part")
     whole = Window.partitionBy("bucket")
@@ -159,6 +168,42 @@ def _links(nodes: DataFrame, least: float) -> DataFrame:
     return _alike(met, nodes, least).where("alike").select("node", "leader")
 
 
+def _missed_links(meetings: DataFrame, nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """``one, two`` for groups that hold alike nodes of the same bucket.
+
+    The largest group of a bucket needs no comparison within itself, so only the other nodes meet all.
+    """
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        signature = np.frombuffer(b"".join(block["signature"]), "<u2").reshape(-1, COORDINATES)
+        group, asks = block["group"].to_numpy(), block["asks"].to_numpy()
+        met, met_group = signature[~asks], group[~asks]
+        found = {(one, two) for one, row in zip(group[asks].tolist(), signature[asks], strict=True)
+                 for two in met_group[(met == row).mean(1) >= least].tolist() if one != two}
+        return pd.DataFrame(sorted(found), columns=["one", "two"], dtype="int64")
+
+    # In a bucket of two, both have been compared.
+    placed = checkpointed(meetings.where("members > 2").join(groups, F.col("node") == F.col("member"), "left_outer").select(
+        "bucket", "node", "members", F.coalesce("component", "node").alias("group")))
+    mixed = placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size")).groupBy(F.col("bucket").alias("of")).agg(
+        F.max(F.struct("size", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    open_ = placed.join(mixed, F.col("bucket") == F.col("of")).withColumns({
+        "asking": F.ceil((F.col("members") - F.col("largest.size")) / BLOCK), "asked": F.ceil(F.col("members") / BLOCK)})
+
+    def dealt(own: str, other: str) -> F.Column:
+        """A node's own block, with each block of the other side."""
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), lambda i: F.struct(
+            F.pmod(F.xxhash64("node"), F.col(own)).alias(own), i.alias(other)))
+
+    asks = open_.where(F.col("group") != F.col("largest.group")).select(
+        "bucket", "node", "group", F.lit(True).alias("asks"), F.explode(dealt("asking", "asked")).alias("block"))
+    asked = open_.select("bucket", "node", "group", F.lit(False).alias("asks"), F.explode(dealt("asked", "asking")).alias("block"))
+    both = asks.select("*", "block.asking", "block.asked").drop("block").unionByName(
+        asked.select("*", "block.asking", "block.asked").drop("block"))
+    signed = both.join(nodes.select(F.col("node").alias("id"), "signature"), F.col("node") == F.col("id"))
+    return signed.select("bucket", "asking", "asked", "asks", "group", "signature").groupBy(
+        "bucket", "asking", "asked").applyInPandas(compare, "one long, two long")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size, kept``.
 
@@ -172,9 +217,14 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                             .withColumn("node", F.when(F.col("signature").isNotNull(), F.xxhash64("signature"))))
     nodes = checkpointed(sketches.where("node IS NOT NULL").select("node", "signature").dropDuplicates(["node"]))
     error = (similarity * (1 - similarity) / COORDINATES) ** 0.5
-    groups = connected_components(_links(nodes, similarity - error))
+    meetings = _meetings(nodes)
+    groups = connected_components(_links(meetings, nodes, similarity - error))
+    joined_groups = connected_components(_missed_links(meetings, nodes, groups, similarity - error)).select(
+        F.col("member").alias("group"), F.col("component").alias("whole"))
     members = sketches.select("doc_id", "node").join(groups, F.col("node") == F.col("member"), "left_outer").select(
-        "doc_id", F.coalesce("component", "node").alias("component"))
+        "doc_id", F.coalesce("component", "node").alias("part")).join(
+        joined_groups, F.col("part") == F.col("group"), "left_outer").select(
+        "doc_id", F.coalesce("whole", "part").alias("component"))
     classes = members.where("component IS NOT NULL").groupBy(F.col("component").alias("class")).agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return members.join(classes, F.col("component") == F.col("class"), "left_outer").select(

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 
+from housefeed.llm import near_dedup
 from housefeed.llm.components import connected_components
 from housefeed.llm.near_dedup import near_duplicates, signatures
 
@@ -60,6 +61,18 @@ def test_classes_hold_every_near_copy(documents):
     assert {r.doc_id: r.class_size for r in got if (r.doc_id or 0) >= 900} == {900: 1, 901: 1, 902: 1}
 
 
+def test_alike_texts_in_a_crowded_bucket_are_joined(documents, monkeypatch):
+    rng = np.random.default_rng(7)
+    made = rng.integers(0, 2**16, (120, near_dedup.COORDINATES), "<u2")
+    made[1::2] = made[::2]
+    made[1::2, 8::8] += 1  # each pair agrees in seven of eight coordinates, but only in the first band as a whole
+    made[:, :8] = 5  # which all texts share
+    monkeypatch.setattr(near_dedup, "signatures", lambda texts: [bytes.fromhex(text) for text in texts])
+    monkeypatch.setattr(near_dedup, "BLOCK", 50, raising=False)
+    got = near_duplicates(documents(*(row.tobytes().hex() for row in made))).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(120)}
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     found = {r.member: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
