@@ -48,6 +48,11 @@ INGEST_TIMESTAMP = "_ingest_timestamp"
 SILVER_TIMESTAMP = "silver_ingest_timestamp"
 SILVER_SOURCE_FILE = "silver_source_file"
 
+# Bronze keeps, out of sight of its readers, when each row's file was delivered and where in the file the
+# row stood: the place of the file block that Spark read, then a number that grows along the block.
+DELIVERED_AT = "_delivered_at"
+LINE_PLACE = "_line_place"
+
 
 @dataclass(frozen=True)
 class Rule:

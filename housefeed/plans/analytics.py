@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from housefeed.feeds import INGEST_FILE, PRICE_INDEX_RULES, TRANSACTION_RULES
-from housefeed.functions.parsing import date_key, flag_to_boolean, parse_date_day_first, parse_number
+from housefeed.functions.parsing import date_key, flag_to_boolean
 from housefeed.operators.dedup import keep_latest
 from housefeed.operators.keys import dense_keys
 from housefeed.operators.quality import passes
@@ -274,28 +274,6 @@ def hpi_change_consistency(silver_price_index: DataFrame) -> DataFrame:
         "gap", F.col("recomputed") - F.col("given"))
 
 
-def latest_wins_price_index(bronze_price_index: DataFrame, file_order: DataFrame) -> DataFrame:
-    """Per raw (Date, RegionName), the figures of the latest delivered file."""
-    ordered = _with_file_order(bronze_price_index, file_order)
-    latest = keep_latest(ordered, ["Date", "RegionName"], [F.col("_modified_at"), F.col(INGEST_FILE)])
-    def fill(c: str):
-        return F.coalesce(F.nanvl(parse_number(F.col(c)), F.lit(0.0)), F.lit(0.0))
-
-    return latest.select(parse_date_day_first(F.col("Date").cast("string")).alias("Date"), "RegionName",
-                         "AreaCode", fill("AveragePrice").alias("AveragePrice"),
-                         fill("SalesVolume").alias("SalesVolume"), INGEST_FILE)
-
-
-def apply_changes(records: DataFrame, order: list, status: str = "RecordStatus", deleted: str = "D") -> DataFrame:
-    """Current state after applying records in ``order`` as upserts and deletes.
-
-    The last record of each transaction wins; a last record with status
-    ``deleted`` removes the sale, so a sale deleted and re-added is present.
-    """
-    latest = keep_latest(records, ["TransactionId"], order)
-    return latest.where(F.col(status).isNull() | (F.col(status) != deleted))
-
-
 def union_distinct_dates(silver_price_index: DataFrame, silver_approvals: DataFrame) -> DataFrame:
     """Distinct non-NULL dates of both silver series, as a batch (no watermark)."""
     return (silver_price_index.select("Date").unionByName(silver_approvals.select("Date"))

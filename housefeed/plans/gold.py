@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from housefeed.functions.parsing import flag_to_boolean
 from housefeed.operators.keys import dense_keys, extend_keys
@@ -28,6 +29,11 @@ DECLARED_COLUMNS = {
 }
 
 
+def declared_schema(name: str) -> T.StructType:
+    """The declared columns of a dimension as a schema."""
+    return T.StructType.fromDDL(", ".join(f"{column} {type_name}" for column, type_name in DECLARED_COLUMNS[name]))
+
+
 def all_present(*columns: str):
     """AND of ``IS NOT NULL`` over the columns (NaN is not treated as missing)."""
     cond = F.lit(True)

@@ -1,55 +1,53 @@
 """The housing-market pipeline: landing CSV feeds to bronze, silver and gold.
 
-``Pipeline(spark, layout).refresh()`` runs the eleven tables in dependency
-order.  Streaming tables run with ``availableNow`` triggers until no input
-is left and keep their checkpoints under the layout root, so a second
-refresh loads only new files and a restart resumes where it stopped.
-Materialized tables (the null profile and three dimensions) are rebuilt
-from their whole inputs on every refresh.
+``Pipeline(spark, layout).refresh()`` brings the eleven tables up to date in
+dependency order, commits them together and registers them in the session
+catalog.  Streaming tables gain a part with what is new; the null profile and
+three dimensions are rebuilt when their inputs have changed.  A refresh that
+fails leaves the tables as they were, and the next one goes on where it stopped.
+
+``undo()`` takes the last refresh back, and ``withdraw()`` wrongly delivered
+sales files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from housefeed.feeds import APPROVALS_RULES, INGEST_FILE, PRICE_INDEX_RULES, SALE_FIELDS, TRANSACTION_RULES
+from housefeed.feeds import DELIVERED_AT, INGEST_FILE, RULES_BY_TABLE, SALE_FIELDS
+from housefeed.functions.parsing import strip_braces
 from housefeed.operators.profile import null_profile
-from housefeed.plans import gold, silver
+from housefeed.plans import catalog, gold, silver
+from housefeed.sources import snapshots
 from housefeed.sources.landing import file_listing
-from housefeed.sources.tables import LAYER_OF, Layout, read_table, stream_table, write_batch
+from housefeed.sources.line_store import broadcast_files
+from housefeed.sources.snapshots import Snapshot, path_exists
+from housefeed.sources.tables import LAYER_OF, PART, Layout, TablePart, read_parts, stream_part
 from housefeed.streaming import gold as gold_stream
-from housefeed.streaming.ingest import (headed_schema, headerless_schema, ingest_headed_feed,
-                                        ingest_headerless_feed, load_columns)
-from housefeed.streaming.silver import SilverBatchWriter, dates_log_path, read_partitioned, start_silver
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-TABLE_ORDER = list(LAYER_OF)
-STATE_PARTITIONS = 8
-MANY_FILES = 1000
-FEEDS = ("approvals", "price_index", "price_paid")
-SALES_BRONZE_FIELDS = [f"_c{i}" for i in range(len(SALE_FIELDS))]
-
+from housefeed.streaming.ingest import (SavedColumn, HeadedFiles, HeaderlessFiles, headed_schema, headerless_schema,
+                                        ingest_feed, load_columns, with_delivery)
+from housefeed.streaming.silver import METRICS_SCHEMA, SilverWriter, start
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings while queries start; streaming queries keep them in their checkpoints."""
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+FILES_PER_BATCH = 1000
+BRONZE_OF = {"approvals": "bronze_approvals", "price_index": "bronze_price_index", "price_paid": "bronze_transactions"}
+FEEDS = tuple(BRONZE_OF)
+SALES_BRONZE_FIELDS = [f"_c{i}" for i in range(len(SALE_FIELDS))]
+# How each bronze table becomes its silver table: plan, key, partition column.
+SILVER_OF = {
+    "bronze_approvals": ("silver_approvals", silver.approvals, (), None),
+    "bronze_price_index": ("silver_price_index", silver.price_index, (silver.DATE_TEXT, "RegionName"), "RegionName"),
+    "bronze_transactions": ("silver_transactions", silver.transactions, ("TransactionId",), None),
+}
+HIDDEN_SILVER_FIELDS = {"silver_price_index": [T.StructField(silver.DATE_TEXT, T.StringType()),
+                                               T.StructField(DELIVERED_AT, T.TimestampType())]}
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -64,175 +62,252 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 class Pipeline:
     """One medallion pipeline over a landing folder.
 
-    ``files_per_batch`` bounds the files each streaming micro-batch takes.
-    With 1, "first delivered wins" deduplication follows delivery order
-    exactly; larger values trade that exactness within a batch for fewer,
-    larger micro-batches.  The date watermark always moves one delivered file
-    at a time.  ``state_partitions`` fixes the number of state-store
-    partitions when a checkpoint is first created: every micro-batch opens
-    all of them, so it grows with the keys kept, not with the session's
-    shuffle partitions.
+    ``files_per_batch`` bounds the delivered files that one micro-batch loads into bronze; it changes speed
+    only, never a table.  ``late_after_days`` is how far a price-index date may lie behind the latest one
+    before the date dimension leaves it out; None keeps every date.
     """
 
-    def __init__(self, spark: SparkSession, layout: Layout, files_per_batch: int = 1,
-                 state_partitions: int = STATE_PARTITIONS, watermark_delay: str | None = "1 day"):
+    def __init__(self, spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH,
+                 late_after_days: int | None = 1):
         self.spark = spark
         self.layout = layout
         self.files_per_batch = files_per_batch
-        self.state_partitions = state_partitions
-        self.watermark_delay = watermark_delay
-
-    # ---- settings -------------------------------------------------------------------------
-    def stream_settings(self, **more: str):
-        return session_settings(self.spark, {
-            "spark.sql.shuffle.partitions": str(self.state_partitions),
-            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            **more,
-        })
-
-    # ---- schemas and reads -----------------------------------------------------------------
-    def schema(self, name: str) -> T.StructType:
+        self.late_after_days = late_after_days
+
+    # ---- what is stored --------------------------------------------------------------------
+    def state(self) -> Snapshot:
+        """The committed state of all tables."""
+        return snapshots.latest(self.spark, self.layout.snapshots)
+
+    def parts(self, name: str) -> list[str]:
+        return self.state().tables.get(name, [])
+
+    def columns(self, name: str) -> list[SavedColumn]:
+        """The saved columns of a bronze table with header lines."""
+        return load_columns(self.spark, self.layout.table(name), self.parts(name))
+
+    def schema(self, name: str, parts: Sequence[str] | None = None) -> T.StructType:
+        """The columns that readers of a table see."""
+        if parts is None:
+            parts = self.parts(name)
         if name in ("bronze_approvals", "bronze_price_index"):
-            return headed_schema(load_columns(self.spark, self.layout.table(name)))
+            return headed_schema(load_columns(self.spark, self.layout.table(name), parts))
         if name == "bronze_transactions":
             return headerless_schema(SALES_BRONZE_FIELDS)
         if name == "silver_approvals":
             return silver.APPROVALS_SCHEMA
         if name == "silver_price_index":
-            return silver.price_index_schema(self.schema("bronze_price_index"))
+            return silver.price_index_schema(self.schema("bronze_price_index", parts))
         if name == "silver_transactions":
             return silver.TRANSACTIONS_SCHEMA
+        if name == "silver_missing_data":
+            profiled = self.schema("bronze_price_index", parts)
+            return null_profile(self.spark.createDataFrame([], profiled)).schema
         if name == "dim_date":
             return gold_stream.DIM_DATE_SCHEMA
-        raise KeyError(name)
+        if name == "kept_dates":
+            return gold_stream.DATE_ONLY
+        return gold.declared_schema(name)
+
+    def stored_schema(self, name: str, parts: Sequence[str]) -> T.StructType:
+        """The columns of a table with those that its readers don't see."""
+        visible = self.schema(name, parts)
+        if name in BRONZE_OF.values():
+            return with_delivery(visible)
+        return T.StructType(visible.fields + HIDDEN_SILVER_FIELDS.get(name, []))
 
     def read(self, name: str) -> DataFrame:
         """Batch read of a stored table with its columns in table order."""
-        path = self.layout.table(name)
-        if name == "silver_price_index":
-            return read_partitioned(self.spark, path, self.schema(name))
-        if name in ("silver_missing_data", "dim_region", "dim_location", "dim_property_type"):
-            return self.spark.read.parquet(path)
-        return read_table(self.spark, path, self.schema(name))
-
-    def file_order(self) -> DataFrame:
-        """``path, modified_at`` of every landed file, for "latest delivery" choices."""
-        return file_listing(self.spark, self.layout.landing).select("path", "modified_at")
-
-    # ---- layers ------------------------------------------------------------------------------
-    def run_bronze(self, feeds: Sequence[str] = FEEDS) -> None:
-        """Load the new files of the feeds."""
-        lay = self.layout
-        start = {
-            "approvals": lambda: ingest_headed_feed(
-                self.spark, lay.feed("approvals"), lay.table("bronze_approvals"), lay.checkpoint("bronze_approvals"),
-                self.files_per_batch),
-            "price_index": lambda: ingest_headed_feed(
-                self.spark, lay.feed("price_index"), lay.table("bronze_price_index"),
-                lay.checkpoint("bronze_price_index"), self.files_per_batch),
-            "price_paid": lambda: ingest_headerless_feed(
-                self.spark, lay.feed("price_paid"), lay.table("bronze_transactions"),
-                lay.checkpoint("bronze_transactions"), SALES_BRONZE_FIELDS, self.files_per_batch),
-        }
-        with self.stream_settings():
-            queries = [start[feed]() for feed in feeds]
+        parts = self.parts(name)
+        return read_parts(self.spark, self.layout.table(name), self.schema(name, parts), parts)
+
+    def read_stored(self, name: str) -> DataFrame:
+        """A stored table with the columns that :meth:`read` leaves out."""
+        parts = self.parts(name)
+        return read_parts(self.spark, self.layout.table(name), self.stored_schema(name, parts), parts)
+
+    def rule_metrics(self) -> DataFrame:
+        """Rule counts of every silver table per source file: ``table, file, rule, rows, failed``."""
+        counts = None
+        for name in RULES_BY_TABLE:
+            part = read_parts(self.spark, self.layout.metrics(name), METRICS_SCHEMA, self.parts(name))
+            counts = part if counts is None else counts.unionByName(part)
+        return counts
+
+    def stored_folder(self, name: str) -> str:
+        """The folder that holds a rebuilt table's rows."""
+        return TablePart(self.layout.table(name), self.schema(name), self.parts(name)[-1]).folder(0)
+
+    def file_order(self, feed: str | None = None) -> DataFrame:
+        """``path, modified_at`` of every landed file, or those of one feed, for "latest delivery" choices."""
+        landing = self.layout.feed(feed) if feed else self.layout.landing
+        return file_listing(self.spark, landing).select("path", "modified_at")
+
+    # ---- refresh ---------------------------------------------------------------------------
+    def _target(self, state: Snapshot, name: str, part: str, replaced: bool = False) -> TablePart:
+        """Where ``part`` adds rows to a table."""
+        before = () if replaced else tuple(state.tables.get(name, []))
+        return TablePart(self.layout.table(name), self.stored_schema(name, [*before, part]), part, before)
+
+    def _gained(self, name: str, part: str) -> bool:
+        return path_exists(self.spark, f"{self.layout.table(name)}/{PART}={part}")
+
+    def _stream(self, name: str, part: str, schema: T.StructType) -> DataFrame:
+        return stream_part(self.spark, self.layout.table(name), schema, part)
+
+    def _load_files(self, feeds: Sequence[str], state: Snapshot, part: str) -> None:
+        """Land the feeds' new files in bronze, going on from the record of files loaded so far."""
+        queries = []
+        for feed, name in BRONZE_OF.items():
+            checkpoint = self.layout.checkpoint(name, part)
+            if state.loaded and not path_exists(self.spark, checkpoint):
+                known = self.layout.checkpoint(name, state.loaded)
+                if path_exists(self.spark, known):
+                    snapshots.copy_folder(self.spark, known, checkpoint)
+            if feed in feeds:
+                target = self._target(state, name, part)
+                lander = HeaderlessFiles(target, SALES_BRONZE_FIELDS) if feed == "price_paid" else HeadedFiles(target)
+                queries.append(ingest_feed(self.spark, self.layout.feed(feed), lander, checkpoint, self.files_per_batch))
         await_all(queries)
 
-    def _bronze_stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.layout.table(name), self.schema(name), self.files_per_batch)
+    def silver_writer(self, state: Snapshot, bronze: str, part: str) -> SilverWriter:
+        name, plan, keys, partition_by = SILVER_OF[bronze]
+        target = self._target(state, name, part)
+        metrics = TablePart(self.layout.metrics(name), METRICS_SCHEMA, part, target.before)
+        return SilverWriter(name, plan, target, metrics, RULES_BY_TABLE[name], keys, partition_by)
 
-    def run_silver(self, feeds: Sequence[str] = FEEDS) -> None:
-        """Clean and check what bronze has gained from the feeds."""
-        plans = {
-            "approvals": ("approvals", silver.approvals, APPROVALS_RULES, {}),
-            "price_index": ("price_index", silver.price_index, PRICE_INDEX_RULES,
-                            {"partition_by": "RegionName", "date_column": "Date"}),
-            "price_paid": ("transactions", silver.transactions, TRANSACTION_RULES, {}),
-        }
+    def _clean(self, new: Sequence[str], state: Snapshot, part: str) -> None:
+        """Add what bronze has gained to the silver tables."""
         queries = []
-        with self.stream_settings():
-            for name, plan, rules, options in (plans[feed] for feed in feeds):
-                table = f"silver_{name}"
-                writer = SilverBatchWriter(table, self.layout.table(table), self.schema(table), rules,
-                                           self.layout.metrics, **options)
-                queries.append(start_silver(plan(self._bronze_stream(f"bronze_{name}")), writer,
-                                            self.layout.checkpoint(table)))
+        for bronze in new:
+            writer = self.silver_writer(state, bronze, part)
+            schema = self.stored_schema(bronze, [*state.tables.get(bronze, []), part])
+            queries.append(start(self._stream(bronze, part, schema), writer, self.layout.checkpoint(writer.table, part)))
         await_all(queries)
 
-    def refresh_missing_data(self) -> None:
-        null_profile(self.read("bronze_price_index")).write.mode("overwrite").parquet(
-            self.layout.table("silver_missing_data"))
-
-    def log_delivered_dates(self) -> None:
-        """Give each price-index file that is new in silver one log file with its dates, in delivery order.
+    def _add_dates(self, state: Snapshot, part: str) -> None:
+        """Add new dates to the date dimension: those of the price index unless late, and all of the approvals."""
+        sides = {}
+        if self._gained("silver_price_index", part):
+            delivered = self._stream("silver_price_index", part, gold_stream.DELIVERED_DATES)
+            writer = gold_stream.KeptDatesWriter(self._target(state, "kept_dates", part), self.late_after_days)
+            await_all([start(delivered, writer, self.layout.checkpoint("kept_dates", part))])
+            sides["price_index"] = self._stream("kept_dates", part, gold_stream.DATE_ONLY)
+        if self._gained("silver_approvals", part):
+            sides["approvals"] = self._stream("silver_approvals", part, silver.APPROVALS_SCHEMA).select("Date")
+        if sides:
+            # A stream's checkpoint belongs to its sources.
+            checkpoint = self.layout.checkpoint("-".join(["dim_date", *sides]), part)
+            await_all([start(reduce(DataFrame.unionByName, sides.values()),
+                             gold_stream.NewDatesWriter(self._target(state, "dim_date", part)), checkpoint)])
+
+    def _rebuild(self, changed: Sequence[str], tables: dict[str, list[str]], state: Snapshot, part: str) -> None:
+        """Rebuild the tables that derive from whole inputs, where these have changed; ``tables`` gets their parts."""
+        def whole(name: str) -> DataFrame:
+            parts = tables.get(name, [])
+            return read_parts(self.spark, self.layout.table(name), self.schema(name, parts), parts)
+
+        derived = {
+            "silver_missing_data": ("bronze_price_index", null_profile),
+            "dim_region": ("silver_price_index", gold.dim_region),
+            "dim_location": ("silver_transactions", gold.dim_location),
+            "dim_property_type": ("silver_transactions", gold.dim_property_type),
+        }
+        for name, (source, plan) in derived.items():
+            if source in changed and (tables.get(source) or name == "silver_missing_data"):  # a profile has one row always
+                rows = plan(whole(source))
+                TablePart(self.layout.table(name), rows.schema, part).write(rows)
+                tables[name] = [part]
+
+    def refresh(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
+        """Load the feeds' new files into all tables; returns ``table, layer, rows``."""
+        self.update(feeds)
+        return self.row_counts()
 
-        Bronze and silver may hold a delivered file in several parts; the watermark has to see it whole.
-        """
-        table = self.layout.table("silver_price_index")
-        schema = T.StructType([*gold_stream.DATE_ONLY.fields, T.StructField(INGEST_FILE, T.StringType())])
-        dates = read_table(self.spark, dates_log_path(table), schema)
-        logged = read_table(self.spark, f"{table}/_deliveries", schema).select(INGEST_FILE).distinct()
-        order = self.file_order().withColumnRenamed("path", INGEST_FILE)
-        fresh = dates.select(INGEST_FILE).distinct().join(logged, INGEST_FILE, "left_anti").join(order, INGEST_FILE)
-        number = logged.count()
-        for row in fresh.orderBy("modified_at", INGEST_FILE).collect():  # one row per new file
-            write_batch(dates.where(F.col(INGEST_FILE) == row[INGEST_FILE]).distinct().coalesce(1),
-                        f"{table}/_deliveries", number)
-            number += 1
-
-    def price_index_dates_stream(self) -> DataFrame:
-        """The dates of the silver price index, one delivered file per micro-batch."""
-        return stream_table(self.spark, f"{self.layout.table('silver_price_index')}/_deliveries",
-                            gold_stream.DATE_ONLY, 1)
-
-    def kept_dates_stream(self) -> DataFrame:
-        """The price-index dates that were not late."""
-        return stream_table(self.spark, self.layout.table("kept_dates"), gold_stream.DATE_ONLY, MANY_FILES)
-
-    def approvals_dates_stream(self) -> DataFrame:
-        return stream_table(self.spark, self.layout.table("silver_approvals"),
-                            silver.APPROVALS_SCHEMA, MANY_FILES).select("Date")
-
-    def run_dates(self) -> None:
-        """Bring the date dimension up to date with silver."""
-        lay = self.layout
-        self.log_delivered_dates()
-        with self.stream_settings(**gold_stream.EXACT_WATERMARK):
-            kept = gold_stream.late_dates_dropped(self.price_index_dates_stream(), self.watermark_delay)
-            query = gold_stream.start_append(kept, lay.table("kept_dates"), lay.checkpoint("kept_dates"))
-        await_all([query])
-        with self.stream_settings():
-            dates = gold_stream.union_distinct_dates(self.kept_dates_stream(), self.approvals_dates_stream())
-            query = gold_stream.start_append(gold_stream.date_attributes(dates), lay.table("dim_date"),
-                                             lay.checkpoint("dim_date"))
-        await_all([query])
-
-    def run_gold(self) -> None:
-        lay = self.layout
-        self.run_dates()
-        silver_pi = self.read("silver_price_index")
-        silver_tx = self.read("silver_transactions")
-        gold.dim_region(silver_pi).write.mode("overwrite").parquet(lay.table("dim_region"))
-        gold.dim_location(silver_tx).write.mode("overwrite").parquet(lay.table("dim_location"))
-        gold.dim_property_type(silver_tx).write.mode("overwrite").parquet(lay.table("dim_property_type"))
+    def update(self, feeds: Sequence[str] = FEEDS) -> None:
+        """The work of :meth:`refresh`, without counting the tables."""
+        state = self.state()
+        part = f"refresh-{state.number + 1}"
+        self._load_files(feeds, state, part)
+        new = [name for name in BRONZE_OF.values() if self._gained(name, part)]
+        if new or state.number == 0:
+            self._clean(new, state, part)
+            self._add_dates(state, part)
+            added = [*BRONZE_OF.values(), *[SILVER_OF[b][0] for b in BRONZE_OF.values()], "kept_dates", "dim_date"]
+            tables = {name: [*state.tables.get(name, []), *([part] if self._gained(name, part) else [])]
+                      for name in added}
+            changed = added if state.number == 0 else [n for n in added if part in tables[n]]
+            kept = {name: parts for name, parts in state.tables.items() if name not in tables}
+            tables |= kept
+            self._rebuild(changed, tables, state, part)
+            self._commit(Snapshot(state.number + 1, tables, part, state.number, state.lineage))
+        else:
+            catalog.register(self)
+
+    def _commit(self, snapshot: Snapshot) -> None:
+        snapshots.commit(self.spark, self.layout.snapshots, snapshot)
+        catalog.register(self)
 
     def refresh_dates(self) -> DataFrame:
-        """Build the date dimension and only the tables it needs; returns it."""
-        feeds = ("approvals", "price_index")
-        self.run_bronze(feeds)
-        self.run_silver(feeds)
-        self.run_dates()
+        """Bring the tables of the approvals and price-index feeds up to date; returns the date dimension."""
+        self.update(("approvals", "price_index"))
         return self.read("dim_date")
 
-    def refresh(self) -> DataFrame:
-        """Build all eleven tables in dependency order; returns ``table, layer, rows``."""
-        self.run_bronze()
-        self.run_silver()
-        self.refresh_missing_data()
-        self.run_gold()
-        return self.row_counts()
-
     def row_counts(self) -> DataFrame:
-        rows = [(name, LAYER_OF[name], self.read(name).count()) for name in TABLE_ORDER]
+        rows = [(name, layer, self.read(name).count()) for name, layer in LAYER_OF.items()]
         return self.spark.createDataFrame(rows, "table string, layer string, rows bigint")
+
+    # ---- taking deliveries back -------------------------------------------------------------
+    def undo(self) -> None:
+        """Put every table, and the record of loaded files, back to the state before the last refresh or withdrawal.
+
+        The next refresh loads the files of the undone one again.  Another call goes one more state back.
+        """
+        state = self.state()
+        if state.previous is None:
+            raise ValueError("there is no refresh to undo")
+        number = state.number + 1
+        before = snapshots.load(self.spark, self.layout.snapshots, state.previous)
+        self._commit(replace(before, number=number, lineage=number))
+
+    def withdraw(self, files: DataFrame) -> None:
+        """Take delivered sales files back, so that the sales tables end as if these had never arrived.
+
+        ``files`` has their full paths as ``path``.  A sale that another file delivers too stays, with the
+        record of the earliest of those files.  Only the parts of the tables that hold withdrawn lines are
+        written anew.  The files stay in the record of loaded files, so no later refresh loads them.
+        """
+        state = self.state()
+        part = f"withdrawal-{uuid.uuid4().hex[:12]}"
+        withdrawn = broadcast_files(files.select(F.col("path").alias(INGEST_FILE)).distinct())
+        tables = dict(state.tables)
+
+        def split(name: str) -> tuple[DataFrame, DataFrame, list[str]]:
+            """Rows to keep and rows to drop of the parts that hold withdrawn lines, and these parts."""
+            path, parts = self.layout.table(name), tables.get(name, [])
+            schema = self.stored_schema(name, parts)
+            places = read_parts(self.spark, path, T.StructType([schema[INGEST_FILE], T.StructField(PART, T.StringType())]),
+                                parts)
+            hit = sorted(r[PART] for r in places.join(withdrawn, INGEST_FILE, "left_semi").select(PART).distinct().collect())
+            rows = read_parts(self.spark, path, schema, hit)
+            return (rows.join(withdrawn, INGEST_FILE, "left_anti").select(*schema.names),
+                    rows.join(withdrawn, INGEST_FILE, "left_semi"), hit)
+
+        kept_lines, _, hit = split("bronze_transactions")
+        if not hit:
+            return
+        TablePart(self.layout.table("bronze_transactions"), kept_lines.schema, part).write(kept_lines)
+        tables["bronze_transactions"] = [p for p in tables["bronze_transactions"] if p not in hit] + [part]
+
+        kept_sales, lost_sales, hit = split("silver_transactions")
+        if hit:
+            lost = lost_sales.select("TransactionId")
+            lines = read_parts(self.spark, self.layout.table("bronze_transactions"),
+                               self.stored_schema("bronze_transactions", []), tables["bronze_transactions"])
+            others = lines.join(lost, strip_braces("_c0").eqNullSafe(lost["TransactionId"]), "left_semi")
+            self.silver_writer(state, "bronze_transactions", part).store(
+                kept_sales.unionByName(silver.transactions(others).select(*kept_sales.columns)), 0)
+            tables["silver_transactions"] = [p for p in tables["silver_transactions"] if p not in hit] + [part]
+            self._rebuild(["silver_transactions"], tables, state, part)
+        number = state.number + 1
+        self._commit(Snapshot(number, tables, state.loaded, state.number, number))

@@ -1,10 +1,9 @@
 """Silver table definitions: typed, cleaned and (where keyed) deduplicated feeds.
 
-Each function maps a bronze DataFrame to its silver DataFrame and works on
-batch and streaming input alike.  On a stream, "first delivered wins" comes
-from the arrival order (one delivery per micro-batch); on a batch, pass
-``file_order`` (``path, modified_at``) and the earliest delivery wins
-explicitly.  Rules are not applied here: they count, they never filter.
+Each function maps bronze rows to silver rows.  Where rows are keyed, the
+earliest delivered file that carries a key wins, by the delivery time that
+bronze keeps with each row.  Rules are not applied here: they count, they
+never filter.
 """
 
 from __future__ import annotations
@@ -13,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from housefeed.feeds import (APPROVALS_RENAMED, APPROVALS_SERIES, INGEST_FILE,
+from housefeed.feeds import (APPROVALS_RENAMED, APPROVALS_SERIES, DELIVERED_AT, INGEST_FILE, LINE_PLACE,
                              PRICE_INDEX_FILLED, PRICE_INDEX_MEASURES, SALE_FIELDS, SALE_TRIMMED,
                              SILVER_SOURCE_FILE, SILVER_TIMESTAMP)
 from housefeed.functions.names import rename_required
 from housefeed.functions.parsing import (parse_date_day_first, parse_date_iso, parse_date_short_year,
                                          parse_number, strip_braces, strip_spaces, to_int32)
 from housefeed.operators.dedup import keep_first
-from housefeed.sources.line_store import broadcast_files
 
+DATE_TEXT = "_date_text"
 SILVER_LINEAGE_FIELDS = [T.StructField(SILVER_TIMESTAMP, T.TimestampType()),
                          T.StructField(SILVER_SOURCE_FILE, T.StringType())]
 
@@ -41,11 +40,10 @@ def with_silver_lineage(df: DataFrame) -> DataFrame:
     return df.withColumns({SILVER_TIMESTAMP: F.current_timestamp(), SILVER_SOURCE_FILE: F.col(INGEST_FILE)})
 
 
-def _file_order(df: DataFrame, file_order: DataFrame | None) -> tuple[DataFrame, list]:
-    if df.isStreaming or file_order is None:
-        return df, []
-    order = file_order.select(F.col("path").alias(INGEST_FILE), F.col("modified_at").alias("_modified_at"))
-    return df.join(broadcast_files(order), INGEST_FILE, "left"), [F.col("_modified_at"), F.col(INGEST_FILE)]
+def first_delivered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, from the earliest delivered file; any row where delivery times are not kept."""
+    order = [DELIVERED_AT, INGEST_FILE] if DELIVERED_AT in df.columns else []
+    return keep_first(df, keys, order)
 
 
 def approvals(bronze: DataFrame) -> DataFrame:
@@ -74,19 +72,20 @@ def price_index_schema(bronze_schema: T.StructType) -> T.StructType:
     return T.StructType(fields + SILVER_LINEAGE_FIELDS)
 
 
-def price_index(bronze: DataFrame, file_order: DataFrame | None = None) -> DataFrame:
+def price_index(bronze: DataFrame) -> DataFrame:
     """Deduplicate on raw (Date, RegionName), then type, zero-fill and add lineage.
 
+    The text of ``Date`` stays beside the parsed date, as the key of later deliveries.
+
     Deduplication runs before parsing, on the text as delivered: NULL keys
     are equal, case and spaces matter, and two bad spellings of a date both
     survive (as NULL dates).  The first delivery of a key wins, so later
     revisions do not replace it.
     """
-    ordered, order = _file_order(bronze, file_order)
-    deduped = keep_first(ordered, ["Date", "RegionName"], order).select(*bronze.columns)
+    deduped = first_delivered(bronze, ["Date", "RegionName"]).withColumn(DATE_TEXT, F.col("Date").cast("string"))
     measures = [m for m in PRICE_INDEX_MEASURES if m in deduped.columns]
     typed = deduped.withColumns({
-        "Date": parse_date_day_first(F.col("Date").cast("string")),
+        "Date": parse_date_day_first(F.col(DATE_TEXT)),
         **{m: parse_number(F.col(f"`{m}`")) for m in measures},
     })
     filled = typed.withColumns({
@@ -97,9 +96,13 @@ def price_index(bronze: DataFrame, file_order: DataFrame | None = None) -> DataF
 
 
 def transactions_named(bronze: DataFrame) -> DataFrame:
-    """Keep the first sixteen fields plus ``_ingest_file`` and name them by position."""
-    kept = bronze.select(*[F.col(f"`{c}`") for c in bronze.columns[:len(SALE_FIELDS)]], F.col(INGEST_FILE))
-    return kept.toDF(*SALE_FIELDS, INGEST_FILE)
+    """Keep the first sixteen fields plus ``_ingest_file`` and name them by position.
+
+    The delivery columns stay where bronze gives them.
+    """
+    kept = [INGEST_FILE, *[c for c in (DELIVERED_AT, LINE_PLACE) if c in bronze.columns]]
+    fields = [F.col(f"`{c}`").alias(name) for c, name in zip(bronze.columns, SALE_FIELDS, strict=False)]
+    return bronze.select(*fields, *kept)
 
 
 def transactions_cleaned(named: DataFrame) -> DataFrame:
@@ -112,10 +115,6 @@ def transactions_cleaned(named: DataFrame) -> DataFrame:
     })
 
 
-def transactions(bronze: DataFrame, file_order: DataFrame | None = None) -> DataFrame:
+def transactions(bronze: DataFrame) -> DataFrame:
     """Name, clean and deduplicate sales by cleaned transaction id; first delivery wins."""
-    cleaned = transactions_cleaned(transactions_named(bronze))
-    ordered, order = _file_order(cleaned, file_order)
-    deduped = keep_first(ordered, ["TransactionId"], order).select(*cleaned.columns)
-    return with_silver_lineage(deduped)
-
+    return with_silver_lineage(first_delivered(transactions_cleaned(transactions_named(bronze)), ["TransactionId"]))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from housefeed.feeds import INGEST_FILE, INGEST_TIMESTAMP
+from housefeed.feeds import DELIVERED_AT, INGEST_FILE, INGEST_TIMESTAMP, LINE_PLACE
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -47,7 +47,7 @@ def file_listing(spark: SparkSession, landing_dir: str) -> DataFrame:
             .select("path", F.col("modificationTime").alias("modified_at"), "length"))
 
 
-def file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
     """Streaming ``path, modificationTime`` of new ``.csv`` files, oldest first."""
     return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
@@ -98,7 +98,8 @@ def read_csv_group(spark: SparkSession, paths: Sequence[str], names: Sequence[st
     """Read files sharing one field layout, naming fields ``names`` in order.
 
     All fields are read as strings.  Adds ``_ingest_file`` (the file's full
-    path) and ``_ingest_timestamp`` (load time).
+    path), ``_ingest_timestamp`` (load time) and the delivery columns that order
+    records: the file's modification time and the place of the line.
     """
     positional = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(len(names))])
     df = (spark.read.schema(positional).options(**CSV_OPTIONS).option("header", headed).csv(list(paths)))
@@ -106,19 +107,7 @@ def read_csv_group(spark: SparkSession, paths: Sequence[str], names: Sequence[st
         *[F.col(f"_f{i}").alias(name) for i, name in enumerate(names)],
         F.col("_metadata.file_path").alias(INGEST_FILE),
         F.current_timestamp().alias(INGEST_TIMESTAMP),
-    )
-
-
-def csv_file_stream(spark: SparkSession, landing_dir: str, field_names: Sequence[str],
-                    files_per_batch: int = 1) -> DataFrame:
-    """Stream headerless CSV files as fixed all-string fields plus lineage."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in field_names])
-    df = (spark.readStream.schema(schema).options(**CSV_OPTIONS).option("header", False)
-          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-          .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
-          .csv(landing_dir))
-    return df.select(
-        *[F.col(n) for n in field_names],
-        F.col("_metadata.file_path").alias(INGEST_FILE),
-        F.current_timestamp().alias(INGEST_TIMESTAMP),
+        F.col("_metadata.file_modification_time").alias(DELIVERED_AT),
+        F.struct(F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("row")).alias(LINE_PLACE),
     )

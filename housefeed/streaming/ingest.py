@@ -1,39 +1,44 @@
 """Bronze ingestion: every landed CSV file loaded exactly once, with lineage.
 
-Headed feeds (approvals, price index) grow columns over time and may
-reorder them.  Spark binds CSV fields by position and fixes a file stream's
-schema when it starts, so these feeds stream *file paths* instead: each
-micro-batch of new paths is grouped by header line, each group is read
-with one CSV scan, fields are bound by header name, new columns are added
-to the table with a type inferred from the first file that carries them,
-and the batch is written to its own ``batch=<id>`` folder.  A replayed batch
-overwrites its folder, so a crash between the write and the checkpoint
-commit never duplicates rows.  The checkpoint of the path stream remembers
-which files were loaded, so restarts load only new files.
-
-The headerless sales feed has a fixed all-string layout and uses Spark's CSV
-file stream and Parquet file sink directly.
+A feed folder is a stream of *file paths*, oldest first.  Each micro-batch of
+new files is grouped by header line, each group is read with one CSV scan,
+and the rows go to the batch's own folder.  A replayed batch overwrites its
+folder, so a crash between the write and the checkpoint commit never
+duplicates rows.  The checkpoint of the path stream remembers which files
+were loaded, so later runs load only new files.
+
+Headed feeds (approvals, price index) grow columns over time and may reorder
+them, while Spark binds CSV fields by position and fixes a file stream's schema
+when it starts.  Their fields are bound by header name, and a new column joins
+the table with a type inferred from the first file that carries it.  The
+headerless sales feed has a fixed all-string layout.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from housefeed.feeds import INGEST_FILE, INGEST_TIMESTAMP
+from housefeed.feeds import DELIVERED_AT, INGEST_FILE, INGEST_TIMESTAMP, LINE_PLACE
 from housefeed.functions.names import check_unique, clean_name, split_header
 from housefeed.functions.parsing import cast_text
 from housefeed.operators.schema import infer_text_types
-from housefeed.sources.landing import csv_file_stream, file_stream, read_csv_group, with_header_lines
-from housefeed.sources.tables import BATCH, NO_SUCCESS_MARKER, path_exists, read_table, write_batch
+from housefeed.sources.landing import file_stream, read_csv_group, with_header_lines
+from housefeed.sources.snapshots import path_exists
+from housefeed.sources.tables import BATCH, PART, TablePart
 
 _SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
                 "double": T.DoubleType()}
 LINEAGE_FIELDS = [T.StructField(INGEST_FILE, T.StringType()), T.StructField(INGEST_TIMESTAMP, T.TimestampType())]
+DELIVERY_FIELDS = [T.StructField(DELIVERED_AT, T.TimestampType()),
+                   T.StructField(LINE_PLACE, T.StructType([T.StructField("block", T.LongType()),
+                                                           T.StructField("row", T.LongType())]))]
 
 
 @dataclass(frozen=True)
@@ -42,45 +47,35 @@ class SavedColumn:
 
     name: str
     type: str
-    added_batch: int
     first_file: str
 
 
-_REGISTRY_SCHEMA = T.StructType([
+_REGISTRY_FIELDS = [
     T.StructField("position", T.IntegerType()), T.StructField("name", T.StringType()),
-    T.StructField("type", T.StringType()), T.StructField("added_batch", T.LongType()),
-    T.StructField("first_file", T.StringType()), T.StructField(BATCH, T.LongType()),
-])
+    T.StructField("type", T.StringType()), T.StructField("first_file", T.StringType()),
+]
 
 
 def registry_path(table_dir: str) -> str:
     return f"{table_dir}/_columns"
 
 
-def load_columns(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> list[SavedColumn]:
-    """The saved columns of a headed bronze table, in table order.
+def load_columns(spark: SparkSession, table_dir: str, parts: Sequence[str],
+                 unfinished: tuple[str, int] | None = None) -> list[SavedColumn]:
+    """The saved columns of a headed bronze table, in table order, as the given parts brought them.
 
-    ``before_batch`` ignores versions written by that batch or later, so a
-    replayed batch sees the registry as it was before its first attempt.
+    ``unfinished`` adds what the micro-batches before a given one of a part being written have saved, so a
+    replayed batch sees the columns as they were before its first attempt.
     """
     path = registry_path(table_dir)
     if not path_exists(spark, path):
         return []
-    versions = spark.read.schema(_REGISTRY_SCHEMA).json(path)
-    if before_batch is not None:
-        versions = versions.where(F.col(BATCH) < before_batch)
-    latest = versions.agg(F.max(BATCH)).first()[0]
-    if latest is None:
-        return []
-    rows = versions.where(F.col(BATCH) == latest).orderBy("position").collect()
-    return [SavedColumn(r["name"], r["type"], r["added_batch"], r["first_file"]) for r in rows]
-
-
-def _save_columns(spark: SparkSession, table_dir: str, batch_id: int, columns: list[SavedColumn]) -> None:
-    rows = [(i, c.name, c.type, c.added_batch, c.first_file) for i, c in enumerate(columns)]
-    schema = T.StructType(_REGISTRY_SCHEMA.fields[:-1])
-    (spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite")
-     .json(f"{registry_path(table_dir)}/{BATCH}={batch_id}"))
+    wanted = F.col(PART).isin(list(parts))
+    if unfinished is not None:
+        wanted = wanted | ((F.col(PART) == unfinished[0]) & (F.col(BATCH) < unfinished[1]))
+    schema = T.StructType([*_REGISTRY_FIELDS, T.StructField(PART, T.StringType()), T.StructField(BATCH, T.LongType())])
+    rows = spark.read.schema(schema).json(path).where(wanted).orderBy("position").collect()  # one row per column
+    return [SavedColumn(r["name"], r["type"], r["first_file"]) for r in rows]
 
 
 def headed_schema(columns: list[SavedColumn]) -> T.StructType:
@@ -88,86 +83,76 @@ def headed_schema(columns: list[SavedColumn]) -> T.StructType:
     return T.StructType([T.StructField(c.name, _SPARK_TYPES[c.type]) for c in columns] + LINEAGE_FIELDS)
 
 
-def read_headed_bronze(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Batch read of a headed bronze table with its current columns."""
-    return read_table(spark, table_dir, headed_schema(load_columns(spark, table_dir)))
+def headerless_schema(field_names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType()) for n in field_names] + LINEAGE_FIELDS)
 
 
-class HeadedBatchWriter:
-    """``foreachBatch`` function that lands one micro-batch of new file paths."""
+def with_delivery(schema: T.StructType) -> T.StructType:
+    """A bronze schema with the delivery columns that its readers don't see."""
+    return T.StructType(schema.fields + DELIVERY_FIELDS)
 
-    def __init__(self, table_dir: str):
-        self.table_dir = table_dir
-        # Columns as of the end of the last batch this writer wrote, so consecutive
-        # batches do not re-read the registry; a restart or replay reloads it.
-        self._columns: list[SavedColumn] | None = None
-        self._next_batch: int | None = None
 
-    def _columns_before(self, spark: SparkSession, batch_id: int) -> list[SavedColumn]:
-        if self._columns is not None and self._next_batch == batch_id:
-            return list(self._columns)
-        return load_columns(spark, self.table_dir, before_batch=batch_id)
+class HeadedFiles:
+    """``foreachBatch`` function that lands new files of a feed with header lines."""
+
+    def __init__(self, target: TablePart):
+        self.target = target
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         # One row per new file; the batch size is bounded by maxFilesPerTrigger.
-        heads = with_header_lines(files).collect()
-        heads = sorted((h for h in heads if h["header"] is not None),
+        heads = sorted((h for h in with_header_lines(files).collect() if h["header"] is not None),
                        key=lambda h: (h["modificationTime"], h["path"]))
         if not heads:
-            self._columns, self._next_batch = self._columns_before(spark, batch_id), batch_id + 1
             return
-        columns = self._columns_before(spark, batch_id)
+        saved = load_columns(spark, self.target.path, self.target.before, (self.target.part, batch_id))
+        columns = list(saved)
         known = {c.name for c in columns}
         names_of: dict[str, list[str]] = {}
         for head in heads:
-            names = names_of.setdefault(head["header"], [clean_name(t) for t in split_header(head["header"])])
+            if head["header"] in names_of:
+                continue
+            names = names_of[head["header"]] = [clean_name(t) for t in split_header(head["header"])]
             check_unique(names)
             new = [n for n in names if n not in known]
             if new:
-                sample = read_csv_group(spark, [head["path"]], names)
-                types = infer_text_types(sample, new)
-                columns += [SavedColumn(n, types[n], batch_id, head["path"]) for n in new]
+                types = infer_text_types(read_csv_group(spark, [head["path"]], names), new)
+                columns += [SavedColumn(n, types[n], head["path"]) for n in new]
                 known.update(new)
-        if any(c.added_batch == batch_id for c in columns):
-            _save_columns(spark, self.table_dir, batch_id, columns)
+        if len(columns) > len(saved):
+            self._save(spark, batch_id, columns, len(saved))
 
         frames = []
         for header, names in names_of.items():
-            paths = [h["path"] for h in heads if h["header"] == header]
-            group = read_csv_group(spark, paths, names)
+            group = read_csv_group(spark, [h["path"] for h in heads if h["header"] == header], names)
             present = set(names)
             frames.append(group.select(
                 *[(cast_text(F.col(f"`{c.name}`"), c.type) if c.name in present
                    else F.lit(None).cast(_SPARK_TYPES[c.type])).alias(c.name) for c in columns],
-                INGEST_FILE, INGEST_TIMESTAMP))
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        write_batch(out, self.table_dir, batch_id)
-        self._columns, self._next_batch = columns, batch_id + 1
-
-
-def ingest_headed_feed(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start loading a headed CSV feed folder into a bronze table."""
-    writer = (file_stream(spark, landing_dir, files_per_batch).writeStream
-              .foreachBatch(HeadedBatchWriter(table_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def ingest_headerless_feed(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                           field_names: list[str], files_per_batch: int = 1,
-                           available_now: bool = True) -> StreamingQuery:
-    """Start loading a headerless CSV feed folder as all-string fields into a bronze table."""
-    writer = (csv_file_stream(spark, landing_dir, field_names, files_per_batch).writeStream
-              .format("parquet").outputMode("append").options(**NO_SUCCESS_MARKER)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_dir)
-
-
-def headerless_schema(field_names: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in field_names] + LINEAGE_FIELDS)
+                *[f.name for f in LINEAGE_FIELDS + DELIVERY_FIELDS]))
+        self.target.write(reduce(DataFrame.unionByName, frames), batch_id)
+
+    def _save(self, spark: SparkSession, batch_id: int, columns: list[SavedColumn], old: int) -> None:
+        rows = [(i, c.name, c.type, c.first_file) for i, c in enumerate(columns)][old:]
+        folder = f"{registry_path(self.target.path)}/{PART}={self.target.part}/{BATCH}={batch_id}"
+        spark.createDataFrame(rows, T.StructType(_REGISTRY_FIELDS)).coalesce(1).write.mode("overwrite").json(folder)
+
+
+class HeaderlessFiles:
+    """``foreachBatch`` function that lands new files without header lines as all-string fields."""
+
+    def __init__(self, target: TablePart, field_names: Sequence[str]):
+        self.target = target
+        self.field_names = list(field_names)
+
+    def __call__(self, files: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in files.select("path").collect()]  # bounded by maxFilesPerTrigger
+        if paths:
+            self.target.write(read_csv_group(files.sparkSession, paths, self.field_names, headed=False), batch_id)
+
+
+def ingest_feed(spark: SparkSession, landing_dir: str, lander: HeadedFiles | HeaderlessFiles, checkpoint_dir: str,
+                files_per_batch: int) -> StreamingQuery:
+    """Start loading the files of a feed folder that its checkpoint doesn't know yet."""
+    return (file_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(lander)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -1,94 +1,90 @@
 """Streaming silver tables with rule counts recorded per micro-batch.
 
-Each silver stream reads its bronze table one file at a time (so the first
-delivery of a key is the one the deduplication state keeps), applies the
-silver definition and hands every micro-batch to :class:`SilverBatchWriter`.
-The writer keeps the batch in memory (or on disk) while it stores the rows in
-the batch's own folder, which a replay overwrites, and counts the rules by
-source file.  No stored row is read back.
+Each silver stream takes what one refresh has added to bronze.  Its writer keeps
+the first delivery of every key: within the micro-batch by delivery time, across
+micro-batches and refreshes by leaving out the keys that the table already
+holds.  The stored table is the memory of the deduplication, so it survives
+restarts and follows the table when rows are taken back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from housefeed.feeds import INGEST_FILE, Rule
+from housefeed.feeds import Rule
 from housefeed.operators.quality import batch_rule_metrics
-from housefeed.sources.tables import BATCH, NO_SUCCESS_MARKER, path_exists, write_batch
-
-FILES_PER_PARTITION = 2
+from housefeed.sources.tables import TablePart
 
 METRICS_SCHEMA = T.StructType([
-    T.StructField("file", T.StringType()), T.StructField("rule", T.StringType()),
-    T.StructField("rows", T.LongType()), T.StructField("failed", T.LongType()),
-    T.StructField("table", T.StringType()), T.StructField(BATCH, T.LongType()),
+    T.StructField("table", T.StringType()), T.StructField("file", T.StringType()),
+    T.StructField("rule", T.StringType()), T.StructField("rows", T.LongType()),
+    T.StructField("failed", T.LongType()),
 ])
 
 
-def dates_log_path(table_dir: str) -> str:
-    """Hidden folder holding, per micro-batch, the distinct dates that each source file added."""
-    return f"{table_dir}/_dates"
-
-
-class SilverBatchWriter:
-    """``foreachBatch`` sink of a silver stream."""
-
-    def __init__(self, table: str, table_dir: str, schema: T.StructType, rules: Sequence[Rule],
-                 metrics_dir: str, partition_by: str | None = None, date_column: str | None = None):
-        self.table = table
-        self.table_dir = table_dir
-        self.schema = schema
-        self.rules = list(rules)
-        self.metrics_dir = metrics_dir
-        self.partition_by = partition_by
-        self.date_column = date_column
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*[F.col(f"`{f.name}`") for f in self.schema.fields]).persist()
+def without_known_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``stored`` doesn't hold, NULL equal to NULL.
+
+    The stored keys are first narrowed to those that ``rows`` has.  ``rows`` is usually a small share of the
+    table, which Spark then sends to the stored keys instead of shuffling them all.
+    """
+    def same(left: DataFrame, right: DataFrame) -> list:
+        return [left[f"`{k}`"].eqNullSafe(right[f"`{k}`"]) for k in keys]
+
+    names = [F.col(f"`{k}`") for k in keys]
+    incoming = rows.select(*names)
+    held = stored.select(*names)
+    known = held.join(incoming, same(held, incoming), "left_semi")
+    return rows.join(known, same(rows, known), "left_anti")
+
+
+@dataclass(frozen=True)
+class SilverWriter:
+    """``foreachBatch`` function that cleans new bronze rows and adds them to a silver table.
+
+    ``metrics`` receives the number of rows and of failures of each rule per source file.  ``keys`` name
+    the columns that identify a row; with none, every row is added.
+    """
+
+    table: str
+    plan: Callable[[DataFrame], DataFrame]
+    target: TablePart
+    metrics: TablePart
+    rules: Sequence[Rule]
+    keys: Sequence[str] = ()
+    partition_by: str | None = None
+
+    def __call__(self, bronze: DataFrame, batch_id: int) -> None:
+        spark = bronze.sparkSession
+        # Spark turns adaptive execution off for streams; these batches keep no state between them.
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        rows = self.plan(bronze)
+        stored = self.target.stored_before(spark, batch_id) if self.keys else None
+        if stored is None:
+            self.store(rows, batch_id)
+            return
+        rows = rows.persist()
         try:
-            self._write(rows, batch_id)
-            # Counts are one row per (file, rule) of this batch: tiny.
-            write_batch(batch_rule_metrics(rows, self.rules, self.table).coalesce(1),
-                        f"{self.metrics_dir}/table={self.table}", batch_id)
-            if self.date_column:
-                dates = rows.where(F.col(self.date_column).isNotNull()).select(self.date_column, INGEST_FILE).distinct()
-                write_batch(dates.coalesce(1), dates_log_path(self.table_dir), batch_id)
+            self.store(without_known_keys(rows, stored, self.keys), batch_id)
         finally:
             rows.unpersist()
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.partition_by:
-            write_batch(rows, self.table_dir, batch_id)
-            return
-        # Each partition's rows meet in at most FILES_PER_PARTITION tasks, so a batch adds few files.
-        salt = F.pmod(F.xxhash64(self.date_column or INGEST_FILE), F.lit(FILES_PER_PARTITION))
-        (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).repartition(F.col(self.partition_by), salt)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**NO_SUCCESS_MARKER)
-         .partitionBy(self.partition_by, BATCH).parquet(self.table_dir))
-
-
-def start_silver(silver: DataFrame, writer: SilverBatchWriter, checkpoint_dir: str,
-                 available_now: bool = True) -> StreamingQuery:
-    stream = silver.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
-    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")
-    return stream.start()
-
-
-def read_partitioned(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Batch read of a table stored in ``<partition>=<value>/batch=<id>`` folders."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table_dir).select(*[F.col(f"`{n}`") for n in schema.names])
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows, then count the rules over what was written."""
+        self.target.write(rows.select(*[F.col(f"`{n}`") for n in self.target.schema.names]), batch_id,
+                          self.partition_by)
+        written = self.target.written(rows.sparkSession, batch_id)
+        # One row per file and rule.
+        self.metrics.write(batch_rule_metrics(written, self.rules, self.table).coalesce(1), batch_id)
 
 
-def read_metrics(spark: SparkSession, metrics_dir: str) -> DataFrame:
-    """All stored per-batch rule counts: ``table, file, rule, rows, failed``."""
-    if not path_exists(spark, metrics_dir):
-        return spark.createDataFrame([], METRICS_SCHEMA).select("table", "file", "rule", "rows", "failed")
-    stored = spark.read.schema(METRICS_SCHEMA).parquet(metrics_dir)
-    return stored.select("table", "file", "rule", "rows", "failed")
+def start(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint_dir: str) -> StreamingQuery:
+    """Run a stream's micro-batches through ``writer`` until no input is left."""
+    return (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())

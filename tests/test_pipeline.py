@@ -2,12 +2,15 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from housefeed.feeds import PRICE_INDEX_MEASURES
 from housefeed.operators.quality import rule_report
 from housefeed.feeds import RULES_BY_TABLE
-from housefeed.plans.pipeline import Pipeline, session_settings
-from housefeed.sources.tables import Layout
-from housefeed.streaming.silver import FILES_PER_PARTITION
+from housefeed.plans import catalog
+from housefeed.plans.current import current_sales
+from housefeed.plans.pipeline import Pipeline
+from housefeed.sources.tables import LAYER_OF, Layout, TablePart
 
 TITLE = ("Monthly number of total sterling approvals for house purchase to individuals seasonally adjusted"
          "              [a]             LPMVTVX")
@@ -74,7 +77,7 @@ def land_second_run(landing):
 def test_two_runs_on_one_checkpoint(spark, scratch):
     landing = f"{scratch}/landing"
     land_first_run(landing)
-    pipeline = Pipeline(spark, Layout(root=f"{scratch}/tables", landing=landing), state_partitions=2)
+    pipeline = Pipeline(spark, Layout(root=f"{scratch}/tables", landing=landing))
     first = {r.table: r.rows for r in pipeline.refresh().collect()}
     assert first["bronze_approvals"] == 5 and first["silver_approvals"] == 5
     assert first["bronze_price_index"] == 7 and first["silver_price_index"] == 6
@@ -132,12 +135,137 @@ def test_late_dates_go_whatever_the_size_of_files_and_batches(spark, tmp_path):
     write(f"{landing}/price_index/b.csv", index_file(["Date", "RegionName"], [
         row("01/06/2020", "North", "A001", "100", "1.0"), row("01/02/2024", "North", "A001", "100", "1.0")]), 19)
     write(f"{landing}/approvals/a1.csv", f"Date,{TITLE}\n31 Jan 24,500\n", 30)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        pipeline = Pipeline(spark, Layout(root=f"{tmp_path}/tables", landing=landing), state_partitions=2)
+    for files_per_batch in (1, 10):
+        pipeline = Pipeline(spark, Layout(root=f"{tmp_path}/tables-{files_per_batch}", landing=landing), files_per_batch)
         dates = {r.Date for r in pipeline.refresh_dates().collect()}
-    parts = glob.glob(f"{tmp_path}/tables/bronze/bronze_price_index/batch=0/part-*")
-    assert len(parts) > 1
-    assert dates == {dt.date(2023, m, 1) for m in range(1, 13)} | {dt.date(2024, 2, 1), dt.date(2024, 1, 31)}
-    stored = glob.glob(f"{tmp_path}/tables/silver/silver_price_index/RegionName=North/batch=*/part-*")
-    batches = {os.path.dirname(path) for path in stored}
-    assert len(stored) <= FILES_PER_PARTITION * len(batches)
+        assert dates == {dt.date(2023, m, 1) for m in range(1, 13)} | {dt.date(2024, 2, 1), dt.date(2024, 1, 31)}
+
+
+def sale(number, price, status="A", town="Town"):
+    return f'"{{T-{number}}}","{price}","2024-01-05","AB1 2CD","D","N","F","1","","Mill Lane","","{town}","Dist","Shire","A","{status}"'
+
+
+def sales_file(landing, name, age_days, *lines):
+    write(f"{landing}/price_paid/{name}.csv", "\n".join(lines) + "\n", age_days)
+
+
+def rows_of(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+
+
+def sales_pipeline(spark, folder, **options):
+    for feed in ("approvals", "price_index", "price_paid"):
+        os.makedirs(f"{folder}/landing/{feed}", exist_ok=True)
+    return Pipeline(spark, Layout(root=f"{folder}/tables", landing=f"{folder}/landing"), **options)
+
+
+SILVER = ("TransactionId", "Price", "silver_source_file")
+
+
+def test_deliveries_taken_back_leave_no_trace(spark, tmp_path):
+    """Made-up sales: undoing a refresh and withdrawing a file, with refreshes in between."""
+    pipeline = sales_pipeline(spark, tmp_path)
+    landing = pipeline.layout.landing
+    sales_file(landing, "a", 30, sale(1, 100), sale(2, 200))
+    pipeline.update(["price_paid"])
+    names = ("bronze_transactions", "silver_transactions", "dim_location")
+    before = {name: rows_of(pipeline.read(name), "*") for name in names}
+
+    sales_file(landing, "b", 20, sale(1, 111), sale(3, 300), sale(4, 400, town="Elsewhere"))
+    sales_file(landing, "c", 10, sale(3, 333), sale(2, 222), sale(5, 500))
+    pipeline.update(["price_paid"])
+    after = rows_of(pipeline.read("silver_transactions"), *SILVER[:2])
+    assert after == [("T-1", 100), ("T-2", 200), ("T-3", 300), ("T-4", 400), ("T-5", 500)]
+    pipeline.undo()
+    assert {name: rows_of(pipeline.read(name), "*") for name in names} == before
+    assert spark.table("silver.silver_transactions").count() == 2
+    pipeline.update(["price_paid"])
+    assert rows_of(pipeline.read("silver_transactions"), *SILVER[:2]) == after
+    assert pipeline.read("bronze_transactions").count() == 8
+
+    withdrawn = pipeline.file_order("price_paid").where("path LIKE '%/b.csv'")
+    for _ in range(2):
+        pipeline.withdraw(withdrawn)
+        assert rows_of(pipeline.read("silver_transactions"), *SILVER[:2]) == [
+            ("T-1", 100), ("T-2", 200), ("T-3", 333), ("T-5", 500)]
+        assert pipeline.read("bronze_transactions").where("_ingest_file LIKE '%/b.csv'").count() == 0
+        assert rows_of(pipeline.read("dim_location"), "LocationId", "TownCity") == [(1, "Town")]
+        counts = pipeline.rule_metrics().where("rule = 'valid_price'").groupBy("file").sum("rows").collect()
+        assert sum(r[1] for r in counts) == 4
+        pipeline.update(["price_paid"])
+    assert rows_of(current_sales(pipeline), "TransactionId", "Price") == [
+        ("T-1", 100), ("T-2", 222), ("T-3", 333), ("T-5", 500)]
+
+
+def test_tables_do_not_depend_on_batches_and_current_sales_follow_every_record(spark, tmp_path):
+    """Made-up sales with changes, a deletion, a return and an archive file that arrives last."""
+    files = {"a": (30, [sale(1, 100), sale(2, 200), sale(2, 201, "C"), sale(3, 300)]),
+             "b": (20, [sale(1, 110, "C"), sale(2, 0, "D"), sale(3, 0, "D")]),
+             "c": (10, [sale(3, 330), sale(4, 400, " D "), sale(4, 401)]),
+             "archive": (900, [sale(2, 190), sale(5, 500, "d")])}
+    expected = [("T-1", 110), ("T-3", 330), ("T-4", 401), ("T-5", 500)]
+    tables = []
+    for name, files_per_batch, together in (("x", 1, True), ("y", 10, True), ("z", 10, False)):
+        pipeline = sales_pipeline(spark, tmp_path / name, files_per_batch=files_per_batch)
+        for file, (age, lines) in files.items():
+            sales_file(pipeline.layout.landing, file, age, *lines)
+            if not together:
+                pipeline.update(["price_paid"])
+                current_sales(pipeline)
+        pipeline.update(["price_paid"])
+        for _ in range(2):
+            assert rows_of(current_sales(pipeline), "TransactionId", "Price") == expected
+        tables.append(rows_of(pipeline.read("silver_transactions"), "TransactionId", "Price"))
+    assert tables[0] == tables[1]
+    # Within one file any of a sale's records may stay.
+    assert [r for r in tables[0] if r[0] != "T-4"] == [("T-1", 100), ("T-2", 190), ("T-3", 300), ("T-5", 500)]
+
+
+def test_a_refresh_that_fails_leaves_the_old_tables_and_is_resumed(spark, tmp_path, monkeypatch):
+    """Made-up sales: the second refresh breaks after it has written silver."""
+    pipeline = sales_pipeline(spark, tmp_path)
+    sales_file(pipeline.layout.landing, "a", 30, sale(1, 100))
+    pipeline.update()
+    sales_file(pipeline.layout.landing, "b", 20, sale(2, 200, town="Elsewhere"))
+
+    def broken(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Pipeline, "_rebuild", broken)
+        with pytest.raises(OSError):
+            pipeline.update()
+    assert rows_of(pipeline.read("silver_transactions"), "TransactionId") == [("T-1",)]
+    assert spark.table("bronze.bronze_transactions").count() == 1 == pipeline.read("dim_location").count()
+    sales_file(pipeline.layout.landing, "c", 10, sale(3, 300))
+    counts = {r.table: r.rows for r in pipeline.refresh().collect()}
+    assert counts["bronze_transactions"] == counts["silver_transactions"] == 3 and counts["dim_location"] == 2
+    assert {r.table: r.rows for r in pipeline.refresh().collect()} == counts
+
+
+def test_a_large_partition_is_written_by_many_tasks_and_small_ones_together(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("IF(id % 10 = 0, CAST(id % 7 AS string), 'large') AS region", "uuid() AS text")
+    target = TablePart(f"{tmp_path}/table", rows.schema, "one")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        target.write(rows, partition_by="region")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {os.path.basename(d): len(glob.glob(f"{d}/part-*")) for d in glob.glob(f"{target.folder(0)}/region=*")}
+    # A small region has one file, unless its rows went the same way as those of the large one.
+    assert files.pop("region=large") > 3 and len(files) == 7 and sorted(files.values())[4] == 1
+
+
+def test_catalog_shows_the_tables_with_their_own_columns(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    land_first_run(landing)
+    pipeline = Pipeline(spark, Layout(root=f"{tmp_path}/tables", landing=landing))
+    pipeline.update()
+    shown = {}
+    for r in catalog.published_columns(spark).orderBy("position").collect():
+        shown.setdefault((r.layer, r.table, r.quality, r.comment), []).append(r.column)
+    assert shown == {(layer, name, None if layer == "gold" else layer, "Date Dimension" if name == "dim_date" else None):
+                     pipeline.read(name).columns for name, layer in LAYER_OF.items()}
+    assert rows_of(spark.table("silver.silver_price_index"), "Date", "RegionName") == rows_of(
+        pipeline.read("silver_price_index"), "Date", "RegionName")
+    assert shown[("bronze", "bronze_approvals", "bronze", None)][-2:] == ["_ingest_file", "_ingest_timestamp"]
