@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from housefeed.llm.texts import map_texts, read_documents
 
-MIN_WORDS = 8
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                   for b in range(256))
 
@@ -31,12 +30,13 @@ def units(text: str, separator: str, min_words: int) -> Iterator[tuple[int, int,
         start += len(unit) + len(separator)
 
 
-def without_repeated_units(documents: DataFrame, separator: str = "\n", min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per document: ``doc_id, n_units, n_removed, removed, text_sha256, text``.
+def without_repeated_units(documents: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
+    """One row per document: ``doc_id, n_units, n_repeats, n_removed, removed, text_sha256, text``.
 
-    ``removed`` lists the spans taken out, in code points of the source text; ``text`` is what is left.
+    ``n_repeats`` counts the units taken out and ``n_removed`` the bytes that the text lost with them.
+    ``removed`` lists their spans, in code points of the source text; ``text`` is what is left.
     ``separator`` ends a unit: a line break for lines, two of them for paragraphs.  Units of fewer than
-    ``min_words`` words are never removed; with 1, only units without a word always stay.  A null text counts
+    ``min_words`` words are never removed; units without a word always stay.  A null text counts
     as empty.
     Rows that share a ``doc_id`` rank by the digest of their text; rows equal in both rank alike, and
     keep or lose the same units.
@@ -68,11 +68,13 @@ def without_repeated_units(documents: DataFrame, separator: str = "\n", min_word
         return F.array_join(parts, "")
 
     left = F.when(F.size("removed") == 0, F.col("text")).otherwise(clean(F.col("text"), F.col("removed")))
-    return cut.select("doc_id", F.size(F.split("text", separator)).cast("long").alias("n_units"),
-                      F.size("removed").cast("long").alias("n_removed"), "removed", left.alias("text")).select(
-        "doc_id", "n_units", "n_removed", "removed", F.sha2("text", 256).alias("text_sha256"), "text")
+    return cut.withColumn("left", left).select(
+        "doc_id", F.size(F.split("text", separator)).cast("long").alias("n_units"),
+        F.size("removed").cast("long").alias("n_repeats"),
+        (F.octet_length("text") - F.octet_length("left")).cast("long").alias("n_removed"), "removed",
+        F.sha2("left", 256).alias("text_sha256"), F.col("left").alias("text"))
 
 
 def document_line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines, however short, that stand earlier in the corpus."""
-    return without_repeated_units(read_documents(spark, tables_dir), min_words=1)
+    return without_repeated_units(read_documents(spark, tables_dir))

@@ -22,9 +22,30 @@ def test_first_line_stays_and_later_ones_go(documents):
     rows = [(3, f"c\n{LINE}"), (1, f"a\n{LINE}\nb"), (2, f"{LINE.upper()}!\né {LINE}\nshort\nshort"), (4, None), (5, f"{LINE}\n{LINE}")]
     got = {r.doc_id: r for r in without_repeated_units(documents(*rows)).collect()}
     assert {i: r.text for i, r in got.items()} == {
-        1: f"a\n{LINE}\nb", 2: f"é {LINE}\nshort\nshort", 3: "c\n", 4: "", 5: ""}
+        1: f"a\n{LINE}\nb", 2: f"é {LINE}\nshort", 3: "c\n", 4: "", 5: ""}
     assert [(s.start, s.end) for s in got[3].removed] == [(2, 2 + len(LINE))]
-    assert got[5].n_removed == 2 and got[1].n_removed == 0
+    assert (got[5].n_repeats, got[5].n_removed) == (2, 2 * len(LINE) + 1) and got[1].n_removed == 0
+
+
+def test_line_dedup_matches_plain_code(documents):
+    """Made-up texts of few different lines, some without words, with repeats, long texts and empty ones."""
+    rng = random.Random(11)
+    lines = ["Of.", "of", "é é", "É é", "---", "", " a  b", "a b!", "2 b", LINE, "x" * 50_000]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(8))) for _ in range(60)] + [None, "a b\n" * 20_000]
+    seen, expected = set(), []
+    for i, text in enumerate(texts):
+        *others, last = (text or "").split("\n")
+        left, repeats = "", 0
+        for line in [*(line + "\n" for line in others), last]:
+            words = " ".join(re.findall("[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), line)))
+            if words in seen:
+                repeats += 1
+                continue
+            left += line
+            seen |= {words} - {""}
+        expected.append((i, repeats, len((text or "").encode()) - len(left.encode()), left))
+    got = without_repeated_units(documents(*texts)).select("doc_id", "n_repeats", "n_removed", "text").collect()
+    assert sorted(tuple(r) for r in got) == expected
 
 
 def test_paragraphs_and_rows_held_twice(documents):
