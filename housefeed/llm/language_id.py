@@ -22,31 +22,34 @@ from housefeed.llm.byte_bpe import vocabulary
 from housefeed.llm.texts import checkpointed, keep_documents, map_texts, read_documents
 
 WORD = re.compile(r"[^\W\d_]+")
-LONGEST_PIECE = 12
-LONGEST_WORD = 32  # a longer run of letters is scored in parts of this length
+PIECE = re.compile(rb" ?[A-Za-z\x80-\xff]*")  # the form of pieces that can stand in a word
+LONGEST_TAUGHT = 64  # longer words, in bytes, are too unlikely for their pieces to be counted in plain numbers
 REMEMBERED = 1 << 18
-WORDS_AT_ONCE = 1 << 13
+BYTES_AT_ONCE = 1 << 16
+RESCALED_EVERY = 32
 UNKNOWN = "und"
 MULTIPLIER, SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd numbers that mix bits well
 
 
 def text_words(text: str) -> list[str]:
+    """Runs of letters, in lower case."""
     words = WORD.findall(text.lower())
-    if len(text) > LONGEST_WORD and max(map(len, words), default=0) > LONGEST_WORD:
-        words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+    if not all(map(str.isalpha, words)):  # the pattern also takes numbers that are no digits, such as fractions
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     return words
 
 
 class Pieces:
-    """The vocabulary's pieces of up to LONGEST_PIECE bytes, and where they fit into words.
+    """The vocabulary's pieces that consist of letters, and where they fit into words.
 
     A piece is looked up by a hash that grows byte by byte, in a table with open addressing, for
     all words of a length at once.
     """
 
     def __init__(self, vocabulary: dict[bytes, int]):
-        pieces = sorted(p for p in vocabulary if len(p) <= LONGEST_PIECE)
+        pieces = sorted(p for p in vocabulary if PIECE.fullmatch(p))
         self.count = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
         self.bits = (4 * self.count).bit_length()
         self.keys = np.zeros(1 << self.bits, np.uint64)
         self.ids = np.full(1 << self.bits, self.count, np.int32)
@@ -83,9 +86,10 @@ class Pieces:
             raw = b" " + word.encode()
             by_size[len(raw)].append((i, raw))
         for size, group in by_size.items():
-            longest = min(size, LONGEST_PIECE)
-            for at in range(0, len(group), WORDS_AT_ONCE):
-                part = group[at:at + WORDS_AT_ONCE]
+            longest = min(size, self.longest)
+            at_once = max(1, BYTES_AT_ONCE // size)
+            for at in range(0, len(group), at_once):
+                part = group[at:at + at_once]
                 raw = np.frombuffer(b"".join(r for _, r in part), np.uint8).reshape(len(part), size).astype(np.uint64)
                 lattice = np.full((len(part), size, longest), self.count, np.int32)
                 keys = np.zeros_like(raw)
@@ -106,6 +110,26 @@ def forward(lattice: np.ndarray, chance: np.ndarray) -> np.ndarray:
     return sums
 
 
+def log_likelihood(lattice: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Logarithm of every word's probability in every language, for words of any length.
+
+    The same sums as in :func:`forward`, brought back to size every few bytes before they get too small.
+    """
+    words, size, longest = lattice.shape
+    sums = np.zeros((words, size + 1, chance.shape[1]))
+    sums[:, 0] = 1
+    logs = np.zeros((words, chance.shape[1]))
+    for end in range(1, size + 1):
+        reach = min(end, longest)
+        sums[:, end] = np.einsum("wkl,wkl->wl", sums[:, end - reach:end][:, ::-1], chance[lattice[:, end - 1, :reach]])
+        if end % RESCALED_EVERY == 0 and end < size:
+            used = sums[:, max(0, end - longest + 1):end + 1]
+            scale = np.maximum(used.max(1), 1e-300)
+            used /= scale[:, None]
+            logs += np.log(scale)
+    return logs + np.log(np.maximum(sums[:, -1], 1e-300))
+
+
 def expected_pieces(lattice: np.ndarray, chance: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """How often each piece is expected in the words; ``weight`` is how often each word occurs."""
     words, size, longest = lattice.shape
@@ -146,7 +170,8 @@ def learn(labelled: DataFrame, vocabulary: dict[bytes, int], per_language: int =
     share = F.create_map(*[F.lit(v) for lang in languages for v in (lang, min(1.0, per_language / sizes[lang]))])
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * F.lit(1 << 20))
     words = map_texts(sample, ["lang"], "words array<string>", lambda: lambda texts: [(text_words(t),) for t in texts])
-    counted = checkpointed(words.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count())
+    counted = checkpointed(words.select("lang", F.explode("words").alias("word")).where(
+        F.octet_length("word") < LONGEST_TAUGHT).groupBy("lang", "word").count())
     chance = _normal(np.zeros((pieces.count, len(languages))), 1.0)
     for _ in range(rounds):
         def expect(parts: Iterator[pd.DataFrame], chance: np.ndarray = chance) -> Iterator[pd.DataFrame]:
@@ -189,7 +214,7 @@ def identify(documents: DataFrame, languages: list[str], chance: np.ndarray, voc
             if first + len(fresh) > len(table):
                 table = np.vstack([table, np.zeros((len(fresh), len(languages)))])
             for places, lattice in pieces.lattices(fresh):
-                table[first + places] = np.log(np.maximum(forward(lattice, chance)[:, -1], 1e-300))
+                table[first + places] = log_likelihood(lattice, chance)
             rows.update(zip(fresh, range(first, first + len(fresh)), strict=True))
             result = []
             for words in found:
