@@ -7,6 +7,9 @@ every place worth looking at; bounded-error matching then verifies the notice th
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 import ahocorasick
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -85,17 +88,20 @@ def license_row(text: str, search: NoticeSearch) -> tuple:
     joined = b" ".join(words)
     padded = b" " + joined + b" "
     places: list[tuple[int, str]] = []
+    starts_of_words: list[int] = []
     for name, label in NAMES.items():
         wanted = f" {name} ".encode()
         at = padded.find(wanted)
+        if at >= 0 and not starts_of_words:
+            starts_of_words = [0, *accumulate(len(word) + 1 for word in words)]
         while at >= 0:
-            places.append((padded.count(b" ", 0, at), label))
+            places.append((bisect_right(starts_of_words, at) - 1, label))
             at = padded.find(wanted, at + 1)
     notices = search.find(joined.decode())
     spans = []
     if notices:
-        line = joined.decode()
-        spans = [(label, line.count(" ", 0, start), line.count(" ", 0, end) + 1, likeness)
+        starts_of_words = [0, *accumulate(len(word.decode()) + 1 for word in words)]
+        spans = [(label, bisect_right(starts_of_words, start) - 1, bisect_right(starts_of_words, end - 1), likeness)
                  for label, start, end, likeness in notices]
     named = {label for _, label in places}
     starts = [start for start, _ in places]
