@@ -41,20 +41,24 @@ def exact_duplicates(documents: DataFrame, digest_all: bool = False) -> DataFram
                                 F.xxhash64(normalised(F.substring(text, 1, OPENING))).alias("opening"))
     open_groups = _sharing(_sharing(openings, ["size"]), ["size", "opening"])
     ids = open_groups.select(F.col("doc_id").alias("open_id")).distinct()
-    read = documents.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("open_id")),
-                                                   "left_outer" if digest_all else "left_semi")
-    digests = read.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    if not digest_all:
-        alone = documents.select("doc_id").join(ids, F.col("doc_id").eqNullSafe(F.col("open_id")), "left_anti")
-        digests = digests.unionByName(alone.select("doc_id", F.lit(None).cast("string").alias("text_sha256")))
-    rows = digests.groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("rows"))
-    groups = rows.where("text_sha256 IS NOT NULL").groupBy(F.col("text_sha256").alias("group")).agg(
-        F.max("doc_id").alias("last_id"), F.sum("rows").alias("members"))
-    grouped = rows.join(groups, F.col("text_sha256") == F.col("group"), "left_outer")
-    copies = grouped.select("*", F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("copy"))
-    keep_id = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("last_id"))
-    return copies.select("doc_id", keep_id.alias("keep_id"), F.coalesce("members", F.lit(1)).alias("group_size"),
-                         (F.col("doc_id").eqNullSafe(keep_id) & (F.col("copy") == 1)).alias("kept"), "text_sha256")
+    is_open = F.col("doc_id").eqNullSafe(F.col("open_id"))
+    digest = F.sha2(normalised(F.col("text")), 256).alias("text_sha256")
+    if digest_all:  # a column of the result, whatever the steps before have shown
+        digests = documents.select("doc_id", digest)
+        refined, alone = (digests.join(ids, is_open, how) for how in ("left_semi", "left_anti"))
+    else:
+        refined = documents.select("doc_id", "text").join(ids, is_open, "left_semi").select("doc_id", digest)
+        alone = documents.select("doc_id").join(ids, is_open, "left_anti").withColumn(
+            "text_sha256", F.lit(None).cast("string"))
+    rows = refined.groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("rows"))
+    groups = rows.groupBy(F.col("text_sha256").alias("group")).agg(
+        F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
+    copies = rows.join(groups, F.col("text_sha256") == F.col("group")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("copy"))
+    return copies.select(
+        "doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
+        "text_sha256").unionByName(alone.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+                                                F.lit(True).alias("kept"), "text_sha256"))
 
 
 def without_exact_duplicates(documents: DataFrame) -> DataFrame:

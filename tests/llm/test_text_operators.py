@@ -1,15 +1,19 @@
 import itertools
+import math
 import random
 import re
+import time
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from housefeed.llm import language_id
 from housefeed.llm.byte_bpe import vocabulary
-from housefeed.llm.language_id import Pieces, expected_pieces, forward, identify, in_a_known_language, learn
-from housefeed.llm.license_scan import NoticeSearch, license_notices
+from housefeed.llm.language_id import (Pieces, expected_pieces, forward, identify, in_a_known_language, learn,
+                                       log_likelihood, text_words)
+from housefeed.llm.license_scan import NoticeSearch, license_notices, license_row
 from housefeed.llm.line_dedup import document_line_repeats, without_repeated_units
 from housefeed.llm.quality_rules import REJECTIONS, cascade, quality_verdicts, rule_order, text_counts
 
@@ -22,7 +26,7 @@ def test_first_line_stays_and_later_ones_go(documents):
     rows = [(3, f"c\n{LINE}"), (1, f"a\n{LINE}\nb"), (2, f"{LINE.upper()}!\né {LINE}\nshort\nshort"), (4, None), (5, f"{LINE}\n{LINE}")]
     got = {r.doc_id: r for r in without_repeated_units(documents(*rows)).collect()}
     assert {i: r.text for i, r in got.items()} == {
-        1: f"a\n{LINE}\nb", 2: f"é {LINE}\nshort", 3: "c\n", 4: "", 5: ""}
+        1: f"a\n{LINE}\nb", 2: f"é {LINE}\nshort\n", 3: "c\n", 4: "", 5: ""}
     assert [(s.start, s.end) for s in got[3].removed] == [(2, 2 + len(LINE))]
     assert (got[5].n_repeats, got[5].n_removed) == (2, 2 * len(LINE) + 1) and got[1].n_removed == 0
 
@@ -91,6 +95,26 @@ def test_license_rows(documents):
     assert got[5][4:6] == ("", "mit") and 0.8 < got[5][6] < 1
 
 
+def test_names_and_notices_stand_where_plain_code_finds_them(documents):
+    """Made-up texts of few words, and one with very many names and notices."""
+    rng = random.Random(8)
+    pool = ["GNU", "general", "public", "license", "Apache", "CC", "by", "MIT", "é", "-", "released under the mit license"]
+    texts = [" ".join(rng.choice(pool) for _ in range(rng.randrange(30))) for _ in range(80)]
+    names = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    for row in license_notices(documents(*texts)).collect():
+        words = re.findall("[a-z0-9é]+", texts[row.doc_id].lower())
+        places = [(i, label) for name, label in names.items() for i in range(len(words))
+                  if words[i:i + len(name.split())] == name.split()]
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(places), ",".join(sorted({p[1] for p in places})))
+        assert (row.first_word, row.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        exact = [i for i in range(len(words)) if words[i:i + 5] == "released under the mit license".split()]
+        assert exact == [n.first_word for n in row.notices if n.likeness == 1 and n.end_word - n.first_word == 5]
+    search = NoticeSearch()
+    started = time.perf_counter()
+    row = license_row("MIT License " * 100_000, search)
+    assert row[:4] == (200_000, 100_000, 0, 199_998) and time.perf_counter() - started < 10
+
+
 # ---- language
 
 def test_forward_sums_all_segmentations():
@@ -115,6 +139,23 @@ def test_forward_sums_all_segmentations():
                 assert np.allclose(expected_pieces(one, chance[:, :1], np.ones(1))[:-1], uses[:-1] / total[0])
 
 
+def test_long_words_are_scored_whole():
+    pieces = Pieces({p: i for i, p in enumerate([b" ", b"a", b"b", b"ab", b"ba" * 10])})
+    chance = np.vstack([np.random.default_rng(1).random((pieces.count, 2)) / 3, np.zeros(2)])
+    words = ["ab" * 30, "ba" * 300, "b", "aab" * 7]
+    for places, lattice in pieces.lattices(words):
+        exact = [Fraction(1), *[Fraction(0)] * lattice.shape[1]]
+        for end in range(1, len(exact)):
+            for k in range(1, min(end, lattice.shape[2]) + 1):
+                exact[end] += exact[end - k] * Fraction(chance[lattice[0, end - 1, k - 1], 0])
+        expected = math.log(exact[-1].numerator) - math.log(exact[-1].denominator)
+        assert math.isclose(log_likelihood(lattice, chance)[0, 0], expected, rel_tol=1e-9), words[places[0]]
+
+
+def test_only_letters_make_words():
+    assert text_words("½ ² ⅷ 12_ ٣") == [] and text_words("Aß½b c²d_é") == ["aß", "b", "c", "d", "é"]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)  # two made-up languages
     syllables = {"aa": ["ka", "ro", "mi", "tu"], "bb": ["sch", "ein", "ung", "gr"]}
