@@ -101,7 +101,7 @@ class Pipeline:
         if name == "silver_transactions":
             return silver.TRANSACTIONS_SCHEMA
         if name == "silver_missing_data":
-            profiled = self.schema("bronze_price_index", parts)
+            profiled = self.schema("bronze_price_index")  # its own part holds all of them
             return null_profile(self.spark.createDataFrame([], profiled)).schema
         if name == "dim_date":
             return gold_stream.DIM_DATE_SCHEMA
