@@ -144,11 +144,6 @@ def month_name(c: Column | str) -> Column:
     return F.date_format(_col(c), "MMM")
 
 
-def utc_midnight(c: Column | str) -> Column:
-    """Timestamp of the date's UTC midnight, independent of the session time zone."""
-    return F.timestamp_seconds(F.unix_date(_col(c)).cast("bigint") * F.lit(86400))
-
-
 def utc_date(c: Column | str) -> Column:
-    """Inverse of :func:`utc_midnight`."""
-    return F.date_from_unix_date((F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))
+    """The UTC date of a timestamp, whatever the time zone of the session."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from housefeed.feeds import INGEST_FILE
+from housefeed.functions.parsing import utc_date
 from housefeed.sources.line_store import broadcast_files
 
 SALES_NOWCAST_SQL = """
@@ -46,7 +47,7 @@ def sales_nowcast(silver_transactions: DataFrame, file_order: DataFrame, first_m
     as complete.  After the first aggregation there is one row per month and age.
     """
     delivered = file_order.select(F.col("path").alias(INGEST_FILE),
-                                  F.trunc(F.col("modified_at"), "month").alias("arrived"))
+                                  F.trunc(utc_date("modified_at"), "month").alias("arrived"))
     last = F.lit(delivered.agg(F.max("arrived")).first()[0]).cast("date")
     first = F.lit(first_month).cast("date")
 

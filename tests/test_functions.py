@@ -58,10 +58,16 @@ def test_date_attributes_use_day_first_key(spark):
     assert tuple(row) == ("01042024", "Apr")
 
 
-def test_utc_midnight_round_trip(spark):
-    df = spark.createDataFrame([(dt.date(1990, 1, 1),), (dt.date(2026, 6, 30),)], "d date")
-    back = df.select(parsing.utc_date(parsing.utc_midnight("d")).alias("d")).collect()
-    assert [r.d for r in back] == [dt.date(1990, 1, 1), dt.date(2026, 6, 30)]
+def test_utc_date_ignores_the_session_time_zone(spark):
+    seconds = [-1, 0, 86_399, 1_782_777_600]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        rows = spark.createDataFrame([(s,) for s in seconds], "s long").select(
+            parsing.utc_date(F.timestamp_seconds("s")).cast("string").alias("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.d for r in rows] == ["1969-12-31", "1970-01-01", "1970-01-01", "2026-06-30"]
 
 
 def test_clean_names():
