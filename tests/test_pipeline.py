@@ -3,12 +3,13 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from deliveries import TITLE, index_file, land_first_run, land_second_run, row, rows_of, sale, sales_file, write
 from housefeed.feeds import RULES_BY_TABLE
 from housefeed.operators.quality import rule_report
 from housefeed.plans import catalog
-from housefeed.plans.current import current_sales
+from housefeed.plans.current import current_sales, district_market
 from housefeed.plans.pipeline import Pipeline
 from housefeed.sources.tables import LAYER_OF, Layout, TablePart
 
@@ -196,3 +197,31 @@ def test_catalog_shows_the_tables_with_their_own_columns(spark, tmp_path):
     assert rows_of(spark.table("silver.silver_price_index"), "Date", "RegionName") == rows_of(
         pipeline.read("silver_price_index"), "Date", "RegionName")
     assert shown[("bronze", "bronze_approvals", "bronze", None)][-2:] == ["_ingest_file", "_ingest_timestamp"]
+
+
+def test_district_figures_follow_changes_moves_and_deletions(spark, tmp_path):
+    """Made-up sales: one moves to another month, one is deleted, a month loses its last sale."""
+    def dated(number, price, month, district, status="A"):
+        return sale(number, price, status).replace("2024-01-05", f"2024-{month}-05").replace('"Dist"', f'"{district}"')
+
+    files = {"a": (30, [dated(1, 100, "01", "East"), dated(2, 200, "01", "East"), dated(3, 400, "01", "East"),
+                        dated(4, 50, "02", "East"), dated(5, 70, "01", "EAST"), dated(6, 0, "03", "West")]),
+             "b": (20, [dated(2, 200, "02", "East", "C"), dated(4, 50, "02", "East", "D"), dated(5, 70, "01", "EAST", "D")]),
+             "c": (10, [dated(7, 301, "01", "East"), dated(8, 700, "01", "East")])}
+    expected = [("East", "2024-01-01", 4, 375.25, 350.5), ("East", "2024-02-01", 1, 200.0, 200.0),
+                ("West", "2024-03-01", 1, None, None)]
+    for name, order, together in (("x", "abc", True), ("y", "abc", False), ("z", "cba", False)):
+        pipeline = sales_pipeline(spark, tmp_path / name)
+        assert district_market(pipeline).count() == 0
+        for file in order:
+            age, lines = files[file]
+            sales_file(pipeline.layout.landing, file, age, *lines)
+            if not together:
+                pipeline.update(["price_paid"])
+                district_market(pipeline)
+        pipeline.update(["price_paid"])
+        for _ in range(2):
+            got = district_market(pipeline).withColumn("month", F.col("month").cast("string"))
+            assert rows_of(got, "District", "month", "sales", "average_price", "median_price") == expected
+    pipeline.withdraw(pipeline.file_order("price_paid").where("path LIKE '%/a.csv'"))
+    assert rows_of(district_market(pipeline), "District", "sales") == [("East", 1), ("East", 2)]
