@@ -56,16 +56,17 @@ _WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _AT = rf"{_OPEN}(?:at|arroba|@){_CLOSE}"
 _DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}|\s{{1,3}}(?:dot|punkt|punto)\s{{1,3}})"
-_NAME = r"[A-Za-z0-9_%+-]{1,64}"
+NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_%+-")
+_NAME = r"[A-Za-z0-9_%+-]++"
 SPELLED_NUMBER = re.compile(
     rf"(?:(?:\+|\bplus\b)[\s-]{{0,3}})?\b(?:{_WORD})\b"
     rf"(?:(?:[\s,-]{{1,3}}|{_DOT})(?:\b(?:{_WORD})\b|[0-9])){{{SPELLED_DIGITS - 1},}}", re.I)
-DISGUISED_ADDRESS = re.compile(
-    rf"(?<![A-Za-z0-9_%+-]){_NAME}(?:(?:\.|{_DOT}){_NAME}){{0,6}}(?:"
-    rf"(?:{_AT}|\s{{0,3}}@\s{{0,3}}){_NAME}(?:(?:\.|{_DOT}){_NAME}){{1,6}}"
-    rf"|\s{{1,3}}at\s{{1,3}}{_NAME}(?:(?:\.|{_DOT}){_NAME}){{0,5}}{_DOT}(?:{COMMON_DOMAINS})\b)", re.I)
-SIGN_OF_ADDRESS = re.compile(rf"{_AT}|{_DOT}|\s@|@\s", re.I)
-REACH = 160  # an address lies within so many characters of its first sign
+# An address from its "at" on.  The part before is read backwards from there, so that each character is read once.
+FROM_AT_ON = re.compile(
+    rf"(?=[\s\[({{<@])(?:(?:{_AT}|\s{{0,3}}@\s{{0,3}}){_NAME}(?:(?:\.|{_DOT}){_NAME})+"
+    rf"|\s{{1,3}}at\s{{1,3}}{_NAME}(?:(?:\.|{_DOT}){_NAME})*{_DOT}(?:{COMMON_DOMAINS})\b)", re.I)
+DOT_BEFORE = re.compile(rf"(?:\.|{_DOT})\Z", re.I)
+LONGEST_DOT = 19  # characters that _DOT can match: "point", two brackets and four gaps
 TOKENS = re.compile(rf"(?P<at>{_AT}|\s{{1,3}}at\s{{1,3}}|\s{{0,3}}@\s{{0,3}})|(?P<dot>{_DOT})|(?P<digit>\b(?:{_WORD})\b)"
                     r"|(?P<plus>\bplus\b[\s-]{0,3})|(?P<gap>[\s,-]+)", re.I)
 COUNTED_WORDS = frozenset([*DIGIT_WORDS, *"0123456789", "dot", "punkt", "point", "punto"])
@@ -155,18 +156,34 @@ def spells_number(lower: str) -> bool:
     return b"\1" * (SPELLED_DIGITS - 2) in bytes(map(COUNTED_WORDS.__contains__, lower.split()))
 
 
-def stretches(text: str) -> Iterator[tuple[re.Match, bool]]:
-    """What reads like a spelled number (true) or like a disguised address (false)."""
+def local_start(text: str, end: int, free: int) -> int:
+    """Where the names, joined by dots or words for them, start that stand before ``end``, none before ``free``."""
+    start, name_end = end, end
+    while True:
+        at = name_end
+        while at > free and text[at - 1] in NAME_CHARACTERS:
+            at -= 1
+        if at == name_end:
+            return start
+        start = at
+        dot = DOT_BEFORE.search(text, max(free, start - LONGEST_DOT), start)
+        if not dot:
+            return start
+        name_end = dot.start()
+
+
+def stretches(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of what reads like a spelled number (true) or like a disguised address (false)."""
     lower = text.lower()
     if spells_number(lower):
-        yield from ((m, True) for m in SPELLED_NUMBER.finditer(text))
+        yield from ((*m.span(), True) for m in SPELLED_NUMBER.finditer(text))
     if any(sign in lower for sign in (" dot", " punkt", " punto", "(", "[", "{", "<", "@")):
-        done = 0
-        for sign in SIGN_OF_ADDRESS.finditer(text):
-            if sign.start() >= done:
-                for m in DISGUISED_ADDRESS.finditer(text, max(done, sign.start() - REACH), sign.end() + REACH):
-                    done = m.end()
-                    yield m, False
+        free = 0
+        for m in FROM_AT_ON.finditer(text):
+            start = local_start(text, m.start(), free)
+            if start < m.start():
+                free = m.end()
+                yield start, free, False
 
 
 def unmask_words(source: Rewritten) -> Iterator[tuple[Rewritten, bool]]:
@@ -174,13 +191,12 @@ def unmask_words(source: Rewritten) -> Iterator[tuple[Rewritten, bool]]:
 
     Yields the rewritten stretch, and whether it is a spelled number.
     """
-    for stretch, number in stretches(source.text):
+    for at, stretch_end, number in stretches(source.text):
         chars: list[str] = []
         starts: list[int] = []
         ends: list[int] = []
-        at = stretch.start()
-        while at < stretch.end():
-            m = TOKENS.match(source.text, at, stretch.end())
+        while at < stretch_end:
+            m = TOKENS.match(source.text, at, stretch_end)
             if m and m.end() > at:
                 kind = m.lastgroup
                 put = {"at": "@", "dot": ".", "plus": "+", "gap": ""}.get(kind) if kind != "digit" \

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 
@@ -33,6 +34,10 @@ def test_plain_spans_match_the_patterns():
 @pytest.mark.parametrize(("text", "kind", "found"), [
     ("write john.doe at example dot com now", "email", "john.doe at example dot com"),
     ("john (at) mail.example (dot) org", "email", "john (at) mail.example (dot) org"),
+    ("a.b.c.d.e.f.g.h.i.j (at) example (dot) com", "email", "a.b.c.d.e.f.g.h.i.j (at) example (dot) com"),
+    ("so john (at) a.b.c.d.e.f.g.h.com, he said", "email", "john (at) a.b.c.d.e.f.g.h.com"),
+    ("n" * 70 + " at example dot com", "email", "n" * 70 + " at example dot com"),
+    ("by .john [dot] doe at mail dot example dot org", "email", "john [dot] doe at mail dot example dot org"),
     ("mail jоhn@exаmple.com please", "email", "jоhn@exаmple.com"),  # two Cyrillic letters
     ("jo​hn@exam​ple.com", "email", "jo​hn@exam​ple.com"),
     ("call plus four four two zero seven nine four six zero nine five eight today", "phone",
@@ -53,6 +58,16 @@ def test_disguised_spans_keep_their_source_offsets(text, kind, found):
     assert [(KINDS[k], text[start:end]) for start, k, end in spans] == [(kind, found)]
 
 
+def test_disguised_addresses_of_any_length_take_linear_time():
+    text = "x dot " * 50_000 + "y (at) " + "z (dot) " * 50_000 + "com"
+    for kept in (text, text[:-len("com")], "a at " * 100_000 + "(", "(at) " * 100_000, "a (at) b (dot) " * 50_000, "a." * 200_000 + "@ ("):
+        started = time.process_time()
+        spans = personal_data(kept)[1]
+        assert time.process_time() - started < 10
+        if kept is text:
+            assert spans == [(0, 0, len(text))]
+
+
 def test_no_spelled_number_is_passed_over():
     rng, found = random.Random(5), 0
     digits = [*DIGIT_WORDS, *map(str.upper, DIGIT_WORDS), *"0123456789"]
