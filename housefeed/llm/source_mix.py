@@ -5,7 +5,8 @@ part is certain; the fractions are settled by pivotal rounding.  Two documents w
 meet, and words move from one to the other, in a direction drawn so that neither gains on average,
 until one fraction is 0 or 1.  The words taken stay the same throughout.  Each leaf of a tree settles
 its documents down to one open document per source, and the nodes above settle what their children
-left, so a source misses its target by less than one document.
+left, so a source misses its target by less than one document.  Where there are very many sources, the
+nodes above the leaves are split by source, so that none holds more rows than a leaf.
 """
 
 from __future__ import annotations
@@ -92,20 +93,22 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: flo
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
         "doc_id", "source", "size", "source_size", "target", F.floor(rate).alias("whole"),
         F.when(F.col("size") > 0, rate - F.floor(rate)).otherwise(F.lit(0.0)).alias("fraction"),
-        F.pmod(F.xxhash64("doc_id", "size"), F.lit(leaves)).alias("node"))
+        F.pmod(F.xxhash64("doc_id", "size"), F.lit(leaves)).alias("node"), F.lit(0).cast("long").alias("slice"))
+    slices = 1 if leaves == 1 else -(-targets.count() * CHILDREN // LEAF_ROWS)
     done, level = [], 0
     while True:
         def at_node(node: tuple, part: pd.DataFrame) -> pd.DataFrame:
-            return settle(part, [seed, level, int(node[0])])
+            return settle(part, [seed, level, *map(int, node)])
 
-        settled = checkpointed(rows.groupBy("node").applyInPandas(at_node, rows.schema))
+        settled = checkpointed(rows.groupBy("node", "slice").applyInPandas(at_node, rows.schema))
         is_open = (F.col("fraction") > 0) & (F.col("fraction") < 1)
         if leaves == 1:
             done.append(settled)
             break
         done.append(settled.where(~is_open))
         leaves = -(-leaves // CHILDREN)
-        rows = settled.where(is_open).withColumn("node", F.pmod("node", F.lit(leaves)))
+        rows = settled.where(is_open).withColumns({
+            "node": F.pmod("node", F.lit(leaves)), "slice": F.pmod(F.xxhash64("source"), F.lit(slices))})
         level += 1
     mixed = done[0]
     for part in done[1:]:
