@@ -29,6 +29,13 @@ def _sharing(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(shared, same, "left_semi")
 
 
+def _open_ids(documents: DataFrame) -> DataFrame:
+    """``open_id`` of the documents that share both length and opening with another."""
+    openings = documents.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).alias("size"),
+                                F.xxhash64(normalised(F.substring(F.coalesce("text", F.lit("")), 1, OPENING))).alias("opening"))
+    return _sharing(_sharing(openings, ["size"]), ["size", "opening"]).select(F.col("doc_id").alias("open_id")).distinct()
+
+
 def exact_duplicates(documents: DataFrame, digest_all: bool = False) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -36,11 +43,7 @@ def exact_duplicates(documents: DataFrame, digest_all: bool = False) -> DataFram
     rows that repeat both id and text one stays.  A null text counts as empty.  ``text_sha256`` is null
     for texts that an earlier step has shown to be unique, unless ``digest_all`` asks for every digest.
     """
-    text = F.coalesce("text", F.lit(""))
-    openings = documents.select("doc_id", F.octet_length(text).alias("size"),
-                                F.xxhash64(normalised(F.substring(text, 1, OPENING))).alias("opening"))
-    open_groups = _sharing(_sharing(openings, ["size"]), ["size", "opening"])
-    ids = open_groups.select(F.col("doc_id").alias("open_id")).distinct()
+    ids = _open_ids(documents)
     is_open = F.col("doc_id").eqNullSafe(F.col("open_id"))
     digest = F.sha2(normalised(F.col("text")), 256).alias("text_sha256")
     if digest_all:  # a column of the result, whatever the steps before have shown
@@ -62,15 +65,17 @@ def exact_duplicates(documents: DataFrame, digest_all: bool = False) -> DataFram
 
 
 def without_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group of equal texts, all columns as they were."""
-    kept = exact_duplicates(documents, digest_all=True).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
-    rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("document"),
-                            documents["doc_id"].alias("id"),
-                            F.sha2(normalised(documents["text"]), 256).alias("sha256"))
-    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha256") == F.col("kept_sha256"))
-    return rows.join(kept, same, "left_semi").groupBy("id", "sha256").agg(
-        F.first("document").alias("document")).select("document.*")
+    """``documents`` with one row of each group of equal texts, all columns as they were.
+
+    The row with the largest ``doc_id`` stays.  Only texts that share length and opening with another are digested.
+    """
+    rows = documents.select(documents["doc_id"].alias("id"),
+                            F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("document"))
+    ids = _open_ids(documents)
+    is_open = F.col("id").eqNullSafe(F.col("open_id"))
+    kept = rows.join(ids, is_open, "left_semi").groupBy(F.sha2(normalised(F.col("document.text")), 256)).agg(
+        F.max_by("document", F.struct("id")).alias("document"))
+    return rows.join(ids, is_open, "left_anti").select("document").unionByName(kept.select("document")).select("document.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
