@@ -7,17 +7,16 @@ day, however many sales there are, and one pass over its days gives the
 candidates that stand before each of them.  A sale then takes its own from the
 candidates of its day, leaving out those of the same property.
 
-Twice as many candidates as wanted are enough: no property holds more than the
-wanted number of them, so the other half belongs to other properties.
+A few candidates more than wanted are enough: as many as one property holds of
+them.  That is one in most places, and never more than the wanted number.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,18 +37,60 @@ def _located(current_sales: DataFrame) -> DataFrame:
         F.concat_ws("\n", "postcode", "paon", "saon").alias("property"))
 
 
-def latest_candidates(newest_first: Iterable[dict], most: int) -> list[dict]:
-    """The first ``2 * most`` sales, those beyond ``most`` of one property left out."""
-    kept, of_property = [], Counter()
+def latest_candidates(newest_first: Iterable[tuple[int, str]], most: int) -> list[tuple[int, str]]:
+    """So many of the first ``(row, property)`` that ``most`` are left whichever one property is taken out.
+
+    Those beyond ``most`` of one property are left out.
+    """
+    kept, of_property, largest = [], {}, 0
     for sale in newest_first:
-        if of_property[sale["property"]] < most:
-            of_property[sale["property"]] += 1
+        times = of_property.get(sale[1], 0)
+        if times < most:
+            of_property[sale[1]] = times + 1
+            largest = max(largest, times + 1)
             kept.append(sale)
-            if len(kept) == 2 * most:
+            if len(kept) - largest == most:
                 break
     return kept
 
 
+def _scan_days(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """One row per day of a place, with the candidates from the days before it.
+
+    The sales come sorted by place, day and ``nth``.  Candidates are row numbers until a batch is done, so only
+    Arrow copies their fields.  ``carried`` has the rows that later batches still need.
+    """
+    fields = ["id", "day", "price", "property"]
+    place, day, today, held, carried = None, None, [], [], None
+    for batch in batches:
+        sales = pa.Table.from_batches([batch]).select([*PLACE, *fields])
+        known = 0 if carried is None else carried.num_rows
+        if known:
+            sales = pa.concat_tables([carried, sales])
+        sales = sales.combine_chunks()
+        columns = [sales[c].slice(known) for c in [*PLACE, "property"]]
+        days = sales["day"].slice(known).cast(pa.int32())
+        firsts, ends, chosen = [], [0], []
+        for row, (kind, area, of_property, of_day) in enumerate(zip(*(c.to_pylist() for c in [*columns, days])), known):
+            if (kind, area) != place:
+                place, day, today, held = (kind, area), None, [], []
+            if of_day != day:
+                held, today, day = latest_candidates(chain(today, held), most), [], of_day
+                firsts.append(row)
+                chosen += [sale for sale, _ in held]
+                ends.append(len(chosen))
+            today.append((row, of_property))
+        # A day's row comes with its first sale, when all days before it are complete.
+        others = sales.take(pa.array(chosen, pa.int64()))
+        earlier = pa.StructArray.from_arrays([others[c].combine_chunks() for c in fields], fields)
+        found = sales.take(pa.array(firsts, pa.int64())).select([*PLACE, "day"]).append_column(
+            "earlier", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), earlier))
+        yield from found.combine_chunks().to_batches()
+        carried = sales.take(pa.array([row for row, _ in chain(today, held)], pa.int64()))
+        renumbered = list(enumerate(of_property for _, of_property in chain(today, held)))
+        today, held = renumbered[:len(today)], renumbered[len(today):]
+
+
 def _earlier_candidates(sales: DataFrame, most: int) -> DataFrame:
     """``PropertyType, area, day, earlier``: per day with sales, the candidates from the days before it."""
     newest = F.desc_nulls_last("id")
@@ -57,18 +98,10 @@ def _earlier_candidates(sales: DataFrame, most: int) -> DataFrame:
     of_day = F.row_number().over(Window.partitionBy(*PLACE, "day").orderBy(newest))
     daily = sales.withColumn("nth", of_property).where(F.col("nth") <= most).withColumn("nth", of_day).where(
         F.col("nth") <= 2 * most)
-
-    def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        days, earlier, held = [], [], []
-        rows = rows.sort_values(["day", "nth"])
-        for day, of_one_day in rows.groupby("day", sort=True):
-            days.append(day)
-            earlier.append(held)
-            held = latest_candidates(chain(of_one_day[["id", "day", "price", "property"]].to_dict("records"), held), most)
-        return pd.DataFrame({"PropertyType": rows["PropertyType"].iloc[0], "area": rows["area"].iloc[0], "day": days,
-                             "earlier": earlier})
-
-    return daily.groupBy(*PLACE).applyInPandas(scan, f"PropertyType string, area string, day date, earlier {CANDIDATES}")
+    # With a number given, Spark doesn't put the few bytes of these rows into fewer tasks than there are cores.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily.repartition(tasks, *PLACE).sortWithinPartitions(*PLACE, "day", "nth").mapInArrow(
+        lambda batches: _scan_days(batches, most), f"PropertyType string, area string, day date, earlier {CANDIDATES}")
 
 
 def comparable_sales(current_sales: DataFrame, most: int = 5) -> DataFrame:

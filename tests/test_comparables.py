@@ -1,7 +1,10 @@
 import datetime as dt
 import random
+import time
 
-from housefeed.plans.comparables import comparable_sales
+import pyarrow as pa
+
+from housefeed.plans.comparables import PLACE, _scan_days, comparable_sales
 
 SALES = ("TransactionId string, Price int, DateOfTransaction date, PropertyType string, Postcode string, PAON string, "
          "SAON string")
@@ -41,3 +44,17 @@ def test_spelling_does_not_make_another_property(spark):
     got = comparable_sales(spark.createDataFrame(sales, SALES)).collect()
     assert sorted((r.TransactionId, r.rank, r.comparable_id) for r in got) == [("T9", 1, "T2"), ("T9", 2, "T1"), ("T9", 3, "T0")]
     assert comparable_sales(spark.createDataFrame([], SALES)).collect() == []
+
+
+def test_days_are_scanned_fast_and_across_batches():
+    """Made-up sales: 20,000 days with a sale each in 400 places, cut into batches of any length."""
+    days = [("D", f"A{place:04}", day) for place in range(400) for day in range(50)]
+    sales = pa.table({"PropertyType": [d[0] for d in days], "area": [d[1] for d in days], "id": [f"T{i}" for i in range(len(days))],
+                      "day": pa.array([d[2] for d in days], pa.int32()).cast(pa.date32()), "price": [1] * len(days),
+                      "property": [f"P{i % 7}" for i in range(len(days))], "nth": [1] * len(days)})
+    started = time.process_time()
+    got = pa.Table.from_batches(_scan_days(sales.to_batches(max_chunksize=997), 5))
+    assert time.process_time() - started < 5
+    assert got.select([*PLACE, "day"]).equals(sales.select([*PLACE, "day"]))
+    earlier = [[sale["id"] for sale in row] for row in got["earlier"].to_pylist()]
+    assert earlier == [[f"T{i - back}" for back in range(1, min(day, 6) + 1)] for i, (_, _, day) in enumerate(days)]
