@@ -26,6 +26,7 @@ STEPS = {
     "property": (["Postcode", "PAON", "SAON"], 0.3),
 }
 RECENT_MONTHS = 12
+BROADCAST_GROUPS = 20_000
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,11 @@ def _present(keys: list[str]) -> Column:
     return present
 
 
+def _joinable(groups: DataFrame) -> DataFrame:
+    """``groups`` marked for broadcast if few: shuffled by such a key, the sales of a large group would meet in one task."""
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
+
+
 def usable(sales: DataFrame) -> DataFrame:
     """The sales with a date and a price above 0."""
     return sales.where("DateOfTransaction IS NOT NULL AND Price > 0")
@@ -63,15 +69,16 @@ def usable(sales: DataFrame) -> DataFrame:
 def learn_prices(sales: DataFrame) -> PriceModel:
     """Fit the model to ``sales``, rows without a date or a price above 0 left out."""
     described = _described(usable(sales)).withColumn("left", F.log("Price")).drop("TransactionId", "Price")
-    months = described.groupBy("month").agg(F.avg("left").alias("level"), F.count(F.lit(1)).alias("sales")).checkpoint()
+    months = _joinable(described.groupBy("month").agg(
+        F.avg("left").alias("level"), F.count(F.lit(1)).alias("sales")).checkpoint())
     latest = months.orderBy(F.desc("month")).limit(RECENT_MONTHS)
     recent = latest.agg(F.sum(F.col("level") * F.col("sales")) / F.sum("sales")).first()[0]
     rows = described.join(months, "month").withColumn("left", F.col("left") - F.col("level")).drop("level", "sales")
     effects = {}
     for name, (keys, pull) in STEPS.items():
         rows = rows.checkpoint()  # read twice below
-        effects[name] = rows.where(_present(keys)).groupBy(*keys).agg(
-            (F.sum("left") / (F.count(F.lit(1)) + pull)).alias("effect")).checkpoint()
+        effects[name] = _joinable(rows.where(_present(keys)).groupBy(*keys).agg(
+            (F.sum("left") / (F.count(F.lit(1)) + pull)).alias("effect")).checkpoint())
         rows = rows.join(effects[name], keys, "left").withColumn(
             "left", F.col("left") - F.coalesce("effect", F.lit(0.0))).drop("effect")
     return PriceModel(months.select("month", "level"), recent or 0.0, effects)

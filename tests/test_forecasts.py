@@ -79,3 +79,13 @@ def test_valuation_beats_one_constant_and_ignores_later_prices(spark):
     assert error < 0.5 * statistics.median(abs(math.log(constant / r[1])) for r in later)
     dearer = predicted([(i, price * 3, *rest) for i, price, *rest in later + odd[:2]])
     assert {k: round(v, 4) for k, v in dearer.items()} == {k: round(v, 4) for k, v in values.items()}
+
+
+def test_sales_are_not_shuffled_by_the_few_property_types(spark):
+    """Made-up sales of two types."""
+    sales = spark.createDataFrame(
+        [(f"t{i}", 100_000 + i, dt.date(2024, 1 + i % 3, 1), "AB1 2CD", "DF"[i % 2], str(i), None, "Dist", "Shire")
+         for i in range(12)], SALE)
+    types = valuation.learn_prices(sales).effects["type"]
+    plan = sales.join(types, "PropertyType", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
