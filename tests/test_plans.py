@@ -3,6 +3,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from housefeed.operators.dedup import keep_first, keep_latest
 from housefeed.plans import analytics, lines, silver
 
 
@@ -37,3 +38,14 @@ def test_grouped_analysis_pushes_filters_and_prunes(spark, scratch):
     assert "PushedFilters: [IsNotNull(County), IsNotNull(DateOfTransaction)]" in plan
     assert "ReadSchema: struct<County:string,OldNew:string,DateOfTransaction:date>" in plan
     assert "partial_count" in plan
+
+
+def test_one_row_per_key_sorts_rows_as_they_are(spark):
+    records = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), (None, 3, "z"), (None, None, "w")], "k string, n int, v string")
+    for pick, kept in ((keep_first, {"x", "w"}), (keep_latest, {"y", "z"})):
+        picked = pick(records, ["k"], ["n"])
+        assert {r.v for r in picked.collect()} == kept and picked.columns == records.columns
+        plan = plan_text(picked)
+        assert "SortAggregate" not in plan
+        # A frequent key is reduced in every task before the shuffle.
+        assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")
