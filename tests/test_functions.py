@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from housefeed.functions import parsing
 from housefeed.functions.names import clean_name, clean_name_column, split_header
+from housefeed.operators.schema import infer_text_types
 
 
 def one_column(spark, values, fn, kind="string"):
@@ -45,6 +46,13 @@ def test_numbers_reject_junk(spark):
         200.5, 3.0, None, None, None, None, None, -5.0, None, None, 0.01, None]
 
 
+def test_inferred_types_are_the_narrowest_that_fit(spark):
+    columns = {"int": [" 12 ", "-3", None], "bigint": ["3000000000", "1", "+2"], "double": ["1e3", "2.", "99999999999999999999"],
+               "string": ["1", "NaN", "0x1"], "none": [None, None, None]}
+    df = spark.createDataFrame(list(zip(*columns.values(), strict=True)), ", ".join(f"`{c}` string" for c in columns))
+    assert infer_text_types(df, list(columns)) == {c: "string" if c == "none" else c for c in columns}
+
+
 def test_braces_trim_and_flags(spark):
     assert one_column(spark, ["{T-1}", "T-1", "{{a}}", None], parsing.strip_braces) == ["T-1", "T-1", "a", None]
     assert one_column(spark, [" AB1 2CD ", " ", "\tX ", None], parsing.strip_spaces) == ["AB1 2CD", "", "\tX", None]
