@@ -46,6 +46,14 @@ def test_numbers_reject_junk(spark):
         200.5, 3.0, None, None, None, None, None, -5.0, None, None, 0.01, None]
 
 
+def test_numeric_columns_read_as_their_text_would(spark):
+    for kind, values in (("double", [0.1, -0.0, 1e300, float("inf"), float("-inf"), float("nan"), None]),
+                         ("bigint", [9007199254740993, -(2**63), 0, None]), ("int", [7, None])):
+        df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
+        read = df.select(parsing.as_number(df, "v").alias("number"), parsing.parse_number("v").alias("text")).collect()
+        assert [r.number for r in read] == [r.text for r in read]
+
+
 def test_inferred_types_are_the_narrowest_that_fit(spark):
     columns = {"int": [" 12 ", "-3", None], "bigint": ["3000000000", "1", "+2"], "double": ["1e3", "2.", "99999999999999999999"],
                "string": ["1", "NaN", "0x1"], "none": [None, None, None]}

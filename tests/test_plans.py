@@ -49,3 +49,11 @@ def test_one_row_per_key_sorts_rows_as_they_are(spark):
         assert "SortAggregate" not in plan
         # A frequent key is reduced in every task before the shuffle.
         assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+
+
+def test_measures_that_are_numbers_are_not_parsed_again(spark):
+    bronze = spark.createDataFrame([("01/02/2024", "R", 1.5, "2.5", "f")],
+                                   "Date string, RegionName string, AveragePrice double, Index string, _ingest_file string")
+    typed = silver.price_index(bronze)
+    assert (typed.first().AveragePrice, typed.first().Index) == (1.5, 2.5)
+    assert "AveragePrice" in plan_text(typed) and "cast(AveragePrice" not in plan_text(typed)
